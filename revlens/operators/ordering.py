@@ -57,3 +57,31 @@ def pair_with_previous(df: DataFrame, order_col: str, value_cols: list[str],
     previous = numbered.select((F.col("_pos") + 1).alias("_pos"),
                                *[F.col(c).alias(prefix + c) for c in [order_col, *value_cols]])
     return numbered.join(previous, "_pos", "left").drop("_pos")
+
+
+def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str], value_col: str,
+                name: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``value_col`` over earlier rows of the same group.
+
+    "Earlier" is ``order_cols`` order; rows should be distinct on
+    ``group_cols + order_cols`` (aggregate first).  Rows are range-partitioned
+    on the group and order keys, so a large group spreads over many tasks;
+    each task sums locally and adds the totals of the partitions before it.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    n = num_partitions or shuffle_partitions(spark)
+    keys = [*group_cols, *order_cols]
+    ranged = (df.repartitionByRange(n, *keys)
+                .withColumn("_part", F.spark_partition_id())
+                .checkpoint(eager=True))
+    totals = ranged.groupBy("_part", *group_cols).agg(F.sum(value_col).alias("_total"))
+    before_part = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", *group_cols,
+                            F.coalesce(F.sum("_total").over(before_part), F.lit(0)).alias("_offset"))
+    before_row = Window.partitionBy("_part", *group_cols).orderBy(*order_cols).rowsBetween(
+        Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(before_row), F.lit(0)))
+    return (local.join(offsets, ["_part", *group_cols])
+                 .withColumn(name, F.col("_offset") + F.col("_local"))
+                 .drop("_part", "_offset", "_local"))

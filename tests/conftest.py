@@ -20,8 +20,13 @@ def data_dir(scale: str) -> str:
     return os.path.join(base, scale)
 
 
+REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package from the repository checkout.
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO_ROOT, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="revlens-tests-")
     session = (SparkSession.builder.master("local[8]")
                .appName("revlens-tests")
