@@ -25,10 +25,24 @@ def field_value(line: Column, truncate: bool = True) -> Column:
     loader reads the dumps.  Without it the whole remainder is kept.
     A line without the separator gives null; callers reject such records.
     """
+    found = F.instr(line, FIELD_SEPARATOR)
     if truncate:
-        return F.get(F.split(line, FIELD_SEPARATOR, -1), 1)
-    return F.get(F.split(line, FIELD_SEPARATOR, 2), 1)
+        value = F.substring_index(F.substring_index(line, FIELD_SEPARATOR, 2), FIELD_SEPARATOR, -1)
+    else:
+        value = F.substr(line, found + len(FIELD_SEPARATOR))
+    return F.when(found > 0, value)
 
 
 def has_separator(line: Column) -> Column:
     return F.coalesce(F.instr(line, FIELD_SEPARATOR) > 0, F.lit(False))
+
+
+def evaluated_once(df):
+    """``df`` behind a generator, so later filters cannot be pushed into its projection.
+
+    Catalyst pushes a filter below a projection by substituting the projected
+    expressions into the condition; for an expensive expression (splitting a
+    whole record) referenced by several conditions that means evaluating it
+    once per reference.  A one-element ``inline`` keeps the values computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))

@@ -68,6 +68,31 @@ def design_rows(features: DataFrame, labelled: DataFrame, vocab: DataFrame, labe
                             F.coalesce(F.col("_x.weight"), F.array().cast("array<double>")).alias("val")))
 
 
+# Up to this many partitions the partial vectors are summed on the driver;
+# beyond it they are combined on the executors first.
+DIRECT_SUM_PARTITIONS = 64
+
+
+def sum_partials(parts: DataFrame, size: int) -> np.ndarray:
+    """Sum of one packed float64 vector (column ``g``) per partition.
+
+    Each partition contributes one model-sized vector, so with few
+    partitions they are collected and added; with many, ``treeAggregate``
+    adds them on the executors so the driver receives one vector.
+    """
+    if parts.rdd.getNumPartitions() <= DIRECT_SUM_PARTITIONS:
+        total = np.zeros(size)
+        for row in parts.collect():
+            total += np.frombuffer(row[0], dtype=np.float64)
+        return total
+
+    def add(a, b):
+        return a + b
+
+    vectors = parts.rdd.map(lambda r: np.frombuffer(r[0], dtype=np.float64))
+    return vectors.treeAggregate(np.zeros(size), add, add, depth=2)
+
+
 def _logits(idx_rows, idx, val, n, coef, intercept):
     z = np.empty((n, coef.shape[0]))
     for k in range(coef.shape[0]):
@@ -151,8 +176,7 @@ class _Evaluator:
         def add(a, b):
             return a + b
 
-        parts = self.rows.mapInArrow(partials, "g binary").rdd.map(lambda r: np.frombuffer(r[0], dtype=np.float64))
-        total = parts.treeAggregate(np.zeros(size), add, add, depth=2)
+        total = sum_partials(self.rows.mapInArrow(partials, "g binary"), size)
         shared.unpersist()
         return total[0], total[1:1 + self.n_vec * self.n_feat].reshape(self.n_vec, self.n_feat), total[-self.n_vec:]
 

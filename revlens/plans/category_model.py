@@ -41,11 +41,12 @@ class CategoryCorpus:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._clean if self._clean is not None else load_reviews(self.spark, self.root)
+        clean = self._clean if self._clean is not None else load_reviews(self.spark, self.root)
+        return clean.persist()
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return labelled_texts_of(self.clean)
+        return labelled_texts_of(self.clean).persist()
 
     @cached_property
     def n_docs(self) -> int:
