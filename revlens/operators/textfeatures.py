@@ -27,23 +27,24 @@ def tokenize_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", tokenize(F.col("text")).alias("tokens"))
 
 
-def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, word_col: str = "word") -> DataFrame:
-    """``doc_id, terms``: tokens minus stop words, order and repeats kept."""
+def remove_stop_words(tokens: DataFrame, stop_words: DataFrame, word_col: str = "word",
+                      keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keys, terms``: tokens minus stop words, order and repeats kept."""
     words = stop_words.select(word_col).where(F.col(word_col).isNotNull()).distinct()
     head = words.limit(INLINE_STOP_WORDS + 1).collect()
     if len(head) <= INLINE_STOP_WORDS:
-        return tokens.select("doc_id", drop_words(F.col("tokens"), [r[0] for r in head]).alias("terms"))
-    exploded = tokens.select("doc_id", F.posexplode("tokens").alias("pos", "token"))
+        return tokens.select(*keys, drop_words(F.col("tokens"), [r[0] for r in head]).alias("terms"))
+    exploded = tokens.select(*keys, F.posexplode("tokens").alias("_pos", "token"))
     kept = exploded.join(words.withColumnRenamed(word_col, "token"), "token", "left_anti")
-    packed = kept.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("_t"))
-    return (tokens.select("doc_id").join(packed, "doc_id", "left")
-                  .select("doc_id", F.coalesce(F.col("_t.token"), F.array().cast("array<string>")).alias("terms")))
+    packed = kept.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_pos", "token"))).alias("_t"))
+    return (tokens.select(*keys).join(packed, list(keys), "left")
+                  .select(*keys, F.coalesce(F.col("_t.token"), F.array().cast("array<string>")).alias("terms")))
 
 
-def term_counts(terms: DataFrame) -> DataFrame:
-    """``doc_id, term, tf``: occurrences of each term in each document."""
-    return (terms.select("doc_id", F.explode("terms").alias("term"))
-                 .groupBy("doc_id", "term").agg(F.count(F.lit(1)).cast("int").alias("tf")))
+def term_counts(terms: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keys, term, tf``: occurrences of each term in each document."""
+    return (terms.select(*keys, F.explode("terms").alias("term"))
+                 .groupBy(*keys, "term").agg(F.count(F.lit(1)).cast("int").alias("tf")))
 
 
 def vocabulary(counts: DataFrame) -> DataFrame:
