@@ -143,25 +143,35 @@ def _gaussian(seed: int, index_col: str, j: int):
 
 
 def _block_gram(df: DataFrame, cols: list[str]) -> np.ndarray:
+    """``B^T B`` of a tall block stored as columns: each partition adds its rows' product."""
     b = len(cols)
-    exprs = [F.sum(F.col(cols[i]) * F.col(cols[j])) for i in range(b) for j in range(i, b)]
-    row = df.agg(*exprs).first()
-    g = np.zeros((b, b))
-    pos = 0
-    for i in range(b):
-        for j in range(i, b):
-            g[i, j] = g[j, i] = row[pos] or 0.0
-            pos += 1
-    return g
+
+    def partials(batches):
+        g = np.zeros((b, b))
+        for batch in batches:
+            if batch.num_rows:
+                m = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in cols]).astype(np.float64)
+                g += m.T @ m
+        yield pa.RecordBatch.from_arrays([pa.array([g.tobytes()], type=pa.binary())], ["g"])
+
+    return sum_partials(df.select(*cols).mapInArrow(partials, "g binary"), b * b).reshape(b, b)
 
 
 def _combine(df: DataFrame, key: str, cols: list[str], matrix: np.ndarray, out: str) -> DataFrame:
-    """Columns ``out0..`` = ``df[cols] @ matrix`` (a small dense matrix as literals)."""
-    outs = []
-    for j in range(matrix.shape[1]):
-        terms = [F.col(c) * F.lit(float(matrix[i, j])) for i, c in enumerate(cols) if matrix[i, j] != 0.0]
-        outs.append((sum(terms[1:], terms[0]) if terms else F.lit(0.0)).alias(f"{out}{j}"))
-    return df.select(key, *outs)
+    """Columns ``out0..`` = ``df[cols] @ matrix`` for a small dense matrix, row block by row block."""
+    k = matrix.shape[1]
+    names = [f"{out}{j}" for j in range(k)]
+    schema = pa.schema([(key, pa.int64())] + [(n, pa.float64()) for n in names])
+
+    def apply(batches):
+        for batch in batches:
+            m = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in cols]).astype(np.float64)
+            r = m @ matrix if batch.num_rows else np.zeros((0, k))
+            arrays = [batch.column(key).cast(pa.int64())] + [pa.array(r[:, j]) for j in range(k)]
+            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+    ddl = ", ".join([f"{key} bigint"] + [f"{n} double" for n in names])
+    return df.select(key, *cols).mapInArrow(apply, ddl)
 
 
 def _orthonormalize(df: DataFrame, key: str, cols: list[str], out: str) -> tuple[DataFrame, int]:
