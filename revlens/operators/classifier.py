@@ -73,14 +73,16 @@ def design_rows(features: DataFrame, labelled: DataFrame, vocab: DataFrame, labe
 DIRECT_SUM_PARTITIONS = 64
 
 
-def sum_partials(parts: DataFrame, size: int) -> np.ndarray:
+def sum_partials(parts: DataFrame, size: int, n_partitions: int | None = None) -> np.ndarray:
     """Sum of one packed float64 vector (column ``g``) per partition.
 
     Each partition contributes one model-sized vector, so with few
     partitions they are collected and added; with many, ``treeAggregate``
     adds them on the executors so the driver receives one vector.
     """
-    if parts.rdd.getNumPartitions() <= DIRECT_SUM_PARTITIONS:
+    if n_partitions is None:
+        n_partitions = parts.rdd.getNumPartitions()
+    if n_partitions <= DIRECT_SUM_PARTITIONS:
         total = np.zeros(size)
         for row in parts.collect():
             total += np.frombuffer(row[0], dtype=np.float64)
@@ -161,6 +163,7 @@ class _Evaluator:
         self.sc = rows.sparkSession.sparkContext
         self.use_broadcast = (n_vec * (n_feat + 1) * 8) <= max_broadcast_bytes
         self._cells = None
+        self.n_partitions = rows.rdd.getNumPartitions()
 
     def _sums_broadcast(self, coef, intercept):
         shared = self.sc.broadcast((coef, intercept))
@@ -176,7 +179,7 @@ class _Evaluator:
         def add(a, b):
             return a + b
 
-        total = sum_partials(self.rows.mapInArrow(partials, "g binary"), size)
+        total = sum_partials(self.rows.mapInArrow(partials, "g binary"), size, self.n_partitions)
         shared.unpersist()
         return total[0], total[1:1 + self.n_vec * self.n_feat].reshape(self.n_vec, self.n_feat), total[-self.n_vec:]
 

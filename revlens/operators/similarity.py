@@ -28,7 +28,8 @@ K = 9
 TIE_DECIMALS = 12
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 BLOCK_ROWS = 4096
-_QUERY_CHUNK = 512
+# Query rows scored together: the score block stays near 2^24 doubles (128 MB).
+_SCORE_BLOCK = 1 << 24
 
 
 def normalized_factors(factors: DataFrame) -> DataFrame:
@@ -117,8 +118,9 @@ def _rank_row(scores: np.ndarray, cand_order: np.ndarray, k: int) -> np.ndarray:
 
 def _local_top_k(q_ids, q_mat, q_null, c_ids, c_mat, c_null, c_order, k):
     out_p, out_o, out_c, out_r = [], [], [], []
-    for lo in range(0, len(q_ids), _QUERY_CHUNK):
-        hi = min(lo + _QUERY_CHUNK, len(q_ids))
+    chunk = max(1, _SCORE_BLOCK // max(len(c_ids), 1))
+    for lo in range(0, len(q_ids), chunk):
+        hi = min(lo + chunk, len(q_ids))
         s = q_mat[lo:hi] @ c_mat.T
         s[q_null[lo:hi], :] = np.nan
         s[:, c_null] = np.nan

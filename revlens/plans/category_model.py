@@ -188,7 +188,8 @@ def classifier_objective(spark: SparkSession, root: str) -> DataFrame:
     corpus = CategoryCorpus(spark, root)
     result = corpus.fit
     return spark.createDataFrame(
-        [(corpus.n_docs, corpus.vocabulary_size, len(result.labels), result.objective, result.loss, result.penalty)],
+        [(int(corpus.n_docs), int(corpus.vocabulary_size), len(result.labels), float(result.objective),
+          float(result.loss), float(result.penalty))],
         "n_docs bigint, n_features bigint, n_classes int, objective double, loss double, penalty double")
 
 

@@ -180,3 +180,41 @@ def test_classifier_reaches_the_optimum(spark, n_classes):
     f1, g1, _ = broadcast(point)
     f2, g2, _ = joined(point)
     assert abs(f1 - f2) < 1e-10 and np.allclose(g1, g2, atol=1e-10)
+
+
+def test_training_metrics_against_brute_force(spark):
+    from revlens.operators import metrics
+    rng = np.random.default_rng(4)
+    labels = ["a", "b", "c"]
+    n = 300
+    y = rng.integers(0, 3, size=n)
+    raw = rng.random((n, 3)).round(1) + np.eye(3)[y] * 0.3   # rounding makes ties
+    p = raw / raw.sum(axis=1, keepdims=True)
+    pred = p.argmax(axis=1)
+    scored = spark.createDataFrame(
+        [(labels[y[i]], labels[pred[i]], float(p[i, y[i]]), p[i].tolist()) for i in range(n)],
+        "label string, prediction string, p_true double, probabilities array<double>")
+    auc = metrics.ovo_roc_auc(scored, labels).first()[0]
+    scores, weights = [], []
+    for a in range(3):
+        for b in range(a + 1, 3):
+            pair = []
+            for pos, neg in ((a, b), (b, a)):
+                sp = p[y == pos, pos]
+                sn = p[y == neg, pos]
+                wins = (sp[:, None] > sn[None, :]).sum() + 0.5 * (sp[:, None] == sn[None, :]).sum()
+                pair.append(wins / (len(sp) * len(sn)))
+            scores.append(np.mean(pair))
+            weights.append(np.mean((y == a) | (y == b)))
+    assert abs(auc - np.average(scores, weights=weights)) < 1e-12
+    m = metrics.classification_metrics(scored).first()
+    support = np.bincount(y, minlength=3)
+    prec = np.array([((pred == c) & (y == c)).sum() / max((pred == c).sum(), 1) for c in range(3)])
+    rec = np.array([((pred == c) & (y == c)).sum() / support[c] for c in range(3)])
+    f1 = np.where(prec + rec > 0, 2 * prec * rec / np.where(prec + rec > 0, prec + rec, 1), 0)
+    assert abs(m["accuracy"] - (pred == y).mean()) < 1e-12
+    assert abs(m["precision"] - np.average(prec, weights=support)) < 1e-12
+    assert abs(m["recall"] - np.average(rec, weights=support)) < 1e-12
+    assert abs(m["f1"] - np.average(f1, weights=support)) < 1e-12
+    loss = metrics.log_loss(scored).first()[0]
+    assert abs(loss + np.mean(np.log(np.clip(p[np.arange(n), y], 1e-15, 1 - 1e-15)))) < 1e-12
