@@ -31,6 +31,8 @@ from revlens.session import checkpoint_dir
 
 MAX_ITER = 3000
 MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+# Models up to this many parameters keep a longer L-BFGS history (fewer passes).
+LONG_MEMORY_SIZE = 1 << 22
 
 
 @dataclass
@@ -112,28 +114,55 @@ def _softmax(z):
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _unpack_batch(batch: pa.RecordBatch):
-    y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.int64)
-    idx_list = batch.column("idx")
-    val_list = batch.column("val")
-    offsets = idx_list.offsets.to_numpy()
-    idx = idx_list.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    val = val_list.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    lengths = np.diff(offsets)
-    rows = np.repeat(np.arange(len(y)), lengths)
-    return y, idx, val, rows
+# Documents are packed into blocks of at most this many stored weights.
+BLOCK_WEIGHTS = 1 << 20
+
+BLOCK_SCHEMA = pa.schema([("y", pa.binary()), ("offsets", pa.binary()), ("idx", pa.binary()), ("val", pa.binary())])
+
+
+def _pack(batches):
+    """Design rows -> compact CSR blocks (little-endian bytes), decoded cheaply on every pass."""
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        y = batch.column("y").to_numpy(zero_copy_only=False).astype(np.int32)
+        offsets = batch.column("idx").offsets.to_numpy().astype(np.int64)
+        offsets = offsets - offsets[0]
+        idx = batch.column("idx").flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+        val = batch.column("val").flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+        start = 0
+        while start < len(y):
+            stop = int(np.searchsorted(offsets, offsets[start] + BLOCK_WEIGHTS, side="right")) - 1
+            stop = min(max(stop, start + 1), len(y))
+            lo, hi = offsets[start], offsets[stop]
+            cols = [y[start:stop].tobytes(), (offsets[start:stop + 1] - lo).tobytes(),
+                    idx[lo:hi].tobytes(), val[lo:hi].tobytes()]
+            yield pa.RecordBatch.from_arrays([pa.array([c], type=pa.binary()) for c in cols], schema=BLOCK_SCHEMA)
+            start = stop
+
+
+def pack_design(rows: DataFrame) -> DataFrame:
+    return rows.select("y", "idx", "val").mapInArrow(_pack, "y binary, offsets binary, idx binary, val binary")
+
+
+def _blocks(batches):
+    for batch in batches:
+        for i in range(batch.num_rows):
+            y = np.frombuffer(batch.column("y")[i].as_py(), dtype=np.int32).astype(np.int64)
+            offsets = np.frombuffer(batch.column("offsets")[i].as_py(), dtype=np.int64)
+            idx = np.frombuffer(batch.column("idx")[i].as_py(), dtype=np.int32).astype(np.int64)
+            val = np.frombuffer(batch.column("val")[i].as_py(), dtype=np.float64)
+            rows = np.repeat(np.arange(len(y)), np.diff(offsets))
+            yield y, idx, val, rows
 
 
 def _partial_sums(batches, coef, intercept, binary):
-    """Loss sum and gradient sums (unscaled) of one partition."""
+    """Loss sum and gradient sums (unscaled) of one partition's packed blocks."""
     n_vec, n_feat = coef.shape
     grad_w = np.zeros((n_vec, n_feat))
     grad_b = np.zeros(n_vec)
     loss = 0.0
-    for batch in batches:
-        if batch.num_rows == 0:
-            continue
-        y, idx, val, rows = _unpack_batch(batch)
+    for y, idx, val, rows in _blocks(batches):
         n = len(y)
         z = _full_logits(_logits(rows, idx, val, n, coef, intercept), binary)
         zmax = z.max(axis=1, keepdims=True)
@@ -163,6 +192,7 @@ class _Evaluator:
         self.sc = rows.sparkSession.sparkContext
         self.use_broadcast = (n_vec * (n_feat + 1) * 8) <= max_broadcast_bytes
         self._cells = None
+        self.blocks = pack_design(rows).persist() if self.use_broadcast else None
         self.n_partitions = rows.rdd.getNumPartitions()
 
     def _sums_broadcast(self, coef, intercept):
@@ -179,7 +209,7 @@ class _Evaluator:
         def add(a, b):
             return a + b
 
-        total = sum_partials(self.rows.mapInArrow(partials, "g binary"), size, self.n_partitions)
+        total = sum_partials(self.blocks.mapInArrow(partials, "g binary"), size, self.n_partitions)
         shared.unpersist()
         return total[0], total[1:1 + self.n_vec * self.n_feat].reshape(self.n_vec, self.n_feat), total[-self.n_vec:]
 
@@ -292,8 +322,12 @@ def fit(rows: DataFrame, labels: list[str], n_features: int, c: float = 1.0, max
     n_vec = 1 if binary else len(labels)
     evaluator = _Evaluator(cached, n_rows, n_vec, n_features, c, binary, max_broadcast_bytes)
     x0 = np.zeros(n_vec * (n_features + 1))
-    x, f, g, loss, iterations = lbfgs(evaluator, x0, max_iter=max_iter, gtol=gtol)
+    # The driver keeps 2 * memory vectors of the model's size.
+    memory = 30 if x0.size <= LONG_MEMORY_SIZE else 10
+    x, f, g, loss, iterations = lbfgs(evaluator, x0, max_iter=max_iter, gtol=gtol, memory=memory)
     cached.unpersist()
+    if evaluator.blocks is not None:
+        evaluator.blocks.unpersist()
     coef = x[: n_vec * n_features].reshape(n_vec, n_features)
     intercept = x[n_vec * n_features:]
     if not binary:
