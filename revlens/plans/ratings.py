@@ -5,7 +5,7 @@ Each function takes a Spark session and the folder of input tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import normalize_label
@@ -83,3 +83,29 @@ def category_tree(spark: SparkSession, root: str) -> DataFrame:
                   .groupBy(*levels)
                   .agg(F.count(F.lit(1)).alias("products"),
                        F.coalesce(F.sum("_reviewed"), F.lit(0)).cast("bigint").alias("reviewed")))
+
+
+def product_review_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per product of the clean table: reviews, distinct reviewers, mean parsed score, helpfulness votes.
+
+    Helpfulness is ``a/b`` (a of b readers found the review helpful); values
+    that do not parse count as no votes.
+    """
+    clean = load_reviews(spark, root)
+    votes = F.split(F.col("helpfulness"), "/", -1)
+    helpful = F.when(F.size(votes) == 2, F.get(votes, 0).try_cast("bigint"))
+    total = F.when(F.size(votes) == 2, F.get(votes, 1).try_cast("bigint"))
+    return clean.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.countDistinct("user_id").alias("reviewers"),
+        F.avg(rt.parse_score("score").cast("double")).alias("mean_score"),
+        F.coalesce(F.sum(helpful), F.lit(0)).cast("bigint").alias("helpful_votes"),
+        F.coalesce(F.sum(total), F.lit(0)).cast("bigint").alias("total_votes"))
+
+
+def score_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per (top-level category, score string) of the clean table, with the share within the category."""
+    counts = load_reviews(spark, root).groupBy("cat1", "score").agg(F.count(F.lit(1)).alias("n"))
+    # At most a handful of categories, each with its few score values.
+    per_category = Window.partitionBy("cat1")
+    return counts.select("cat1", "score", "n", (F.col("n") / F.sum("n").over(per_category)).alias("share"))

@@ -81,3 +81,16 @@ SELECT l.cat1, l.cat2, l.cat3, count(*) AS products, count(r.product_id) AS revi
 FROM listed l LEFT JOIN reviewed r
   ON l.product_id = r.product_id AND l.cat1 = r.cat1 AND l.cat2 = r.cat2 AND l.cat3 = r.cat3
 GROUP BY l.cat1, l.cat2, l.cat3"""
+
+PRODUCT_REVIEW_STATS = "WITH" + CLEAN_REVIEWS_CTES + """
+SELECT product_id, count(*) AS reviews, count(DISTINCT user_id) AS reviewers,
+       avg(TRY_CAST(score AS FLOAT)::DOUBLE) AS mean_score,
+       coalesce(sum(CASE WHEN len(string_split(helpfulness, '/')) = 2
+                         THEN TRY_CAST(string_split(helpfulness, '/')[1] AS BIGINT) END), 0)::BIGINT AS helpful_votes,
+       coalesce(sum(CASE WHEN len(string_split(helpfulness, '/')) = 2
+                         THEN TRY_CAST(string_split(helpfulness, '/')[2] AS BIGINT) END), 0)::BIGINT AS total_votes
+FROM clean GROUP BY product_id"""
+
+SCORE_DISTRIBUTION = "WITH" + CLEAN_REVIEWS_CTES + """
+SELECT cat1, score, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY cat1) AS share
+FROM clean GROUP BY cat1, score"""
