@@ -178,6 +178,14 @@ def _partial_sums(batches, coef, intercept, binary):
     return loss, grad_w, grad_b
 
 
+def _term_vectors(coef: np.ndarray) -> pa.Table:
+    """``term_index, w``: one row per term with its weight in every class vector (model-sized, via Arrow)."""
+    n_vec, n_feat = coef.shape
+    offsets = pa.array(np.arange(0, n_vec * n_feat + 1, n_vec, dtype=np.int32))
+    weights = pa.ListArray.from_arrays(offsets, pa.array(np.ascontiguousarray(coef.T, dtype=np.float64).ravel()))
+    return pa.table({"term_index": pa.array(np.arange(n_feat, dtype=np.int32)), "w": weights})
+
+
 class _Evaluator:
     """Loss and gradient of the objective over cached design rows."""
 
@@ -221,8 +229,7 @@ class _Evaluator:
                                .select("doc_id", F.col("e.idx").alias("term_index"), F.col("e.val").alias("val"))
                                .persist())
         cells = self._cells
-        coef_rows = spark.createDataFrame(
-            [(int(j), coef[:, j].tolist()) for j in range(self.n_feat)], "term_index int, w array<double>")
+        coef_rows = spark.createDataFrame(_term_vectors(coef))
         logits = (cells.join(coef_rows, "term_index").groupBy("doc_id")
                        .agg(*[F.sum(F.col("val") * F.col("w")[k]).alias(f"z{k}") for k in range(self.n_vec)]))
         docs = self.rows.select("doc_id", "y").join(logits, "doc_id", "left").na.fill(0.0)

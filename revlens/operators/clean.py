@@ -53,3 +53,11 @@ def clean_reviews(reviews: DataFrame, categories: DataFrame,
     """The nine-column clean review table from parsed reviews and raw category rows."""
     joined = filter_text_present(attach_categories(reviews, categories))
     return filter_categories(normalize_levels(dedupe_reviews(joined)), allowed)
+
+
+def union_sources(*dfs: DataFrame) -> DataFrame:
+    """UNION ALL of per-department tables by column name; a review in two dumps stays twice until deduplicated."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

@@ -203,6 +203,12 @@ def subspace_factorization(cells: DataFrame, users: DataFrame, n_products: int,
     previous = None
     step = 0
     limit = steps if steps is not None else max_steps
+    if b >= n_users:
+        # Q spans the whole user space: X Q already holds every singular triplet.
+        limit, steps = 0, 0
+    elif b >= n_products:
+        # One step turns Q into a basis of X's row space, after which X Q is exact.
+        limit, steps = 1, 1
     while True:
         qcols = [f"q{j}" for j in range(width)]
         y = _multiply(cells, q, "user_idx", "product_idx", qcols, "y").checkpoint(eager=True)

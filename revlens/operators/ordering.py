@@ -85,3 +85,10 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str], val
     return (local.join(offsets, ["_part", *group_cols])
                  .withColumn(name, F.col("_offset") + F.col("_local"))
                  .drop("_part", "_offset", "_local"))
+
+
+def preview(df: DataFrame, order_by: list[str | Column], n: int = 5, name: str = "position") -> DataFrame:
+    """The first ``n`` rows under an explicit order, numbered from 1 (a top-n sort, not a full one)."""
+    top = df.orderBy(*order_by).limit(n)
+    # At most n rows reach this window.
+    return top.select(F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(name), *df.columns)

@@ -123,3 +123,19 @@ def matrix_summary(means: DataFrame) -> DataFrame:
     area = F.col("n_users") * F.col("n_products")
     return sizes.select("n_rows", "n_users", "n_products", "n_cells",
                         F.when(area > 0, F.col("n_cells") / area).alias("density"))
+
+
+def fill_unrated(df: DataFrame, value: float = 0.0, columns: list[str] | None = None) -> DataFrame:
+    """Missing or null ratings become ``value`` (the long cell table already stores all-null pairs as 0)."""
+    return df.na.fill(value, subset=columns)
+
+
+def pivot_ratings(ratings: DataFrame, products: list[str]) -> DataFrame:
+    """Wide export: a row per user, a column per listed product, mean score, 0 where unrated.
+
+    The product list is required: it fixes the columns up front (no extra job
+    to discover them) and bounds the width, which Spark caps at
+    ``spark.sql.pivotMaxValues``.  Training never uses this table.
+    """
+    wide = ratings.groupBy("user_id").pivot("product_id", list(products)).avg("score")
+    return fill_unrated(wide, 0.0, list(products))

@@ -66,9 +66,7 @@ def answer_classify_requests(parsed: DataFrame, model: CategoryModel, stop_words
     keys = ("request_id", "pos")
     items = (parsed.where(F.col("status") == rq.OK)
                    .select("request_id", F.posexplode("texts").alias("pos", "text")))
-    present = items.where(F.col("text").isNotNull())
-    features = text_features(present, stop_words, model, keys)
-    scores = class_scores(present.select(*keys), features, model, keys)
+    scores = classify_texts(items, model, stop_words, keys)
     labelled = items.select(*keys).join(scores.select(*keys, "prediction"), list(keys), "left")
     packed = labelled.groupBy("request_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("pos", "prediction"))), lambda s: s["prediction"])
@@ -90,3 +88,11 @@ def answer_recommend_requests(parsed: DataFrame, model: DataFrame) -> DataFrame:
     predictions = F.when(F.col("status") == rq.OK, F.col("recommendations"))
     return joined.select("request_id", status.alias("status"), predictions.alias("predictions"),
                          rq.predictions_json(predictions).alias("response"))
+
+
+def classify_texts(texts: DataFrame, model: CategoryModel, stop_words: DataFrame,
+                   keys: tuple[str, ...], text_col: str = "text") -> DataFrame:
+    """``keys, probabilities, prediction`` for every row of ``texts`` with a non-null text."""
+    present = texts.select(*keys, F.col(text_col).alias("text")).where(F.col("text").isNotNull())
+    features = text_features(present, stop_words, model, keys)
+    return class_scores(present.select(*keys), features, model, keys)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import categories as cats
 from revlens.operators import clean, parse
+from revlens.operators.ordering import preview
 from revlens.sources import tables
 
 
@@ -94,8 +95,4 @@ PREVIEW_ORDER = ["product_id", "user_id", "score", "title", "text", "helpfulness
 
 def preview_reviews(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` clean reviews under an explicit total order, numbered from 1."""
-    top = load_reviews(spark, root).orderBy(*PREVIEW_ORDER).limit(n)
-    # ``top`` holds at most n rows, so numbering it in one partition is bounded.
-    from pyspark.sql import Window
-    numbered = top.withColumn("position", F.row_number().over(Window.orderBy(*PREVIEW_ORDER)).cast("int"))
-    return numbered.select("position", *clean.CLEAN_COLUMNS)
+    return preview(load_reviews(spark, root).select(*clean.CLEAN_COLUMNS), PREVIEW_ORDER, n)

@@ -175,3 +175,22 @@ def test_idf_includes_documents_without_terms(spark):
     weights = tf.tfidf_vectors(counts, tf.inverse_document_frequency(vocab, 3))
     norms = weights.groupBy("doc_id").agg(F.sum(F.col("weight") ** 2).alias("n")).collect()
     assert all(math.isclose(r["n"], 1.0) for r in norms)
+
+
+def test_small_inventory_operators(spark, scratch_dir):
+    import os
+    from revlens.operators import ordering
+    from revlens.sources import dumps
+    a = spark.createDataFrame([("B1", "x")], "product_id string, text string")
+    b = spark.createDataFrame([("x", "B1")], "text string, product_id string")
+    assert clean.union_sources(a, b).count() == 2
+    ratings_df = spark.createDataFrame([("U1", "P1", 4.0), ("U1", "P1", 2.0), ("U2", "P2", 5.0)],
+                                       "user_id string, product_id string, score double")
+    wide = {r["user_id"]: (r["P1"], r["P2"], r["P3"]) for r in ratings.pivot_ratings(ratings_df, ["P1", "P2", "P3"]).collect()}
+    assert wide == {"U1": (3.0, 0.0, 0.0), "U2": (0.0, 5.0, 0.0)}
+    top = ordering.preview(spark.range(100).select((99 - F.col("id")).alias("v")), ["v"], 3).collect()
+    assert [(r["position"], r["v"]) for r in top] == [(1, 0), (2, 1), (3, 2)]
+    path = os.path.join(scratch_dir, "dump.txt")
+    with open(path, "w") as f:
+        f.write("a\nb\n")
+    assert [r["line"] for r in dumps.scan_raw_files(spark, path).collect()] == ["a", "b"]
