@@ -20,15 +20,20 @@ term instead.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.session import checkpoint_dir
 
+# Tasks run this module's NumPy kernels even where the package is not installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_ITER = 3000
 MAX_BROADCAST_BYTES = 512 * 1024 * 1024
 # Models up to this many parameters keep a longer L-BFGS history (fewer passes).

@@ -25,16 +25,21 @@ value over products is positive, ties going to the smallest product id.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.operators.classifier import sum_partials
 from revlens.session import checkpoint_dir
 
+# Tasks run this module's NumPy kernels even where the package is not installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RANK = 10
 GRAM_LIMIT = 2048
 OVERSAMPLE = 10

@@ -18,12 +18,18 @@ a tie), ties by other id ascending, nulls last; a product is excluded by id.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Tasks run this module's NumPy kernels even where the package is not installed on the workers.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 K = 9
 TIE_DECIMALS = 12
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
