@@ -31,12 +31,14 @@ def global_positions(df: DataFrame, order_by: list[str | Column], name: str = "p
     checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
     # Range bounds are sampled in a pass of their own; keep the input for the checkpoint pass.
-    source = df.persist()
+    owned = not df.is_cached
+    source = df.persist() if owned else df
     ranged = (source.repartitionByRange(n, *order_by)
                     .sortWithinPartitions(*order_by)
                     .withColumn("_row_tag", F.monotonically_increasing_id()))
     ranged = ranged.checkpoint(eager=True)
-    source.unpersist()
+    if owned:
+        source.unpersist()
     tagged = ranged.withColumn("_part", F.shiftright("_row_tag", _ROW_BITS))
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,11 +77,13 @@ def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str], val
     checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
     keys = [*group_cols, *order_cols]
-    source = df.persist()
+    owned = not df.is_cached
+    source = df.persist() if owned else df
     ranged = (source.repartitionByRange(n, *keys)
                     .withColumn("_part", F.spark_partition_id())
                     .checkpoint(eager=True))
-    source.unpersist()
+    if owned:
+        source.unpersist()
     totals = ranged.groupBy("_part", *group_cols).agg(F.sum(value_col).alias("_total"))
     before_part = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_part", *group_cols,
