@@ -5,13 +5,16 @@ The matrix ``X`` is the long cell table ``product_idx, user_idx, rating``
 U S`` for the right singular vectors ``V`` of the ``rank`` largest singular
 values.
 
-Two ways, one result:
+Three ways, one result:
 
 * **Gram** (the smaller side has at most ``GRAM_LIMIT`` entries): every
   partition of the cells, grouped by the larger side's index, adds its block
   of ``X X^T`` (or ``X^T X``) with NumPy inside ``mapInArrow``; partial
   matrices are combined by ``treeAggregate`` and the small symmetric
   eigenproblem is solved on the driver.  Exact to rounding.
+* **Block Krylov** iteration with Rayleigh-Ritz (Musco and Musco, 2015) for
+  larger matrices: the exact path at scale, converging in a few dozen
+  distributed passes even when the spectrum is flat.
 * **Subspace iteration** with Rayleigh-Ritz (Halko, Martinsson and Tropp,
   2011): a block of ``rank + oversample`` vectors over users is multiplied by
   ``X`` and ``X^T`` through shuffle joins on the cell table, re-orthonormalised
@@ -236,6 +239,106 @@ def subspace_factorization(cells: DataFrame, users: DataFrame, n_products: int,
     return Factorization(sigma, factors, step)
 
 
+def _cross(df: DataFrame, left: list[str], right: list[str]) -> np.ndarray:
+    """``L^T R`` for two column blocks of the same rows, summed over partitions."""
+    a, b = len(left), len(right)
+
+    def partials(batches):
+        g = np.zeros((a, b))
+        for batch in batches:
+            if batch.num_rows:
+                lm = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in left])
+                rm = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in right])
+                g += lm.astype(np.float64).T @ rm.astype(np.float64)
+        yield pa.RecordBatch.from_arrays([pa.array([g.tobytes()], type=pa.binary())], ["g"])
+
+    return sum_partials(df.select(*left, *right).mapInArrow(partials, "g binary"), a * b).reshape(a, b)
+
+
+def _minus_projection(df: DataFrame, key: str, basis: list[str], cols: list[str], coef: np.ndarray,
+                      out: str) -> DataFrame:
+    """Columns ``out0..`` = ``df[cols] - df[basis] @ coef``, keeping ``key`` and the basis columns."""
+    names = [f"{out}{j}" for j in range(len(cols))]
+    schema = pa.schema([(key, pa.int64())] + [(c, pa.float64()) for c in basis + names])
+
+    def apply(batches):
+        for batch in batches:
+            k = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in basis]).astype(np.float64)
+            z = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False) for c in cols]).astype(np.float64)
+            r = z - k @ coef if batch.num_rows else z
+            arrays = ([batch.column(key).cast(pa.int64())] + [batch.column(c).cast(pa.float64()) for c in basis]
+                      + [pa.array(r[:, j]) for j in range(len(cols))])
+            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+    ddl = ", ".join([f"{key} bigint"] + [f"{c} double" for c in basis + names])
+    return df.select(key, *basis, *cols).mapInArrow(apply, ddl)
+
+
+def krylov_factorization(cells: DataFrame, users: DataFrame, n_products: int, n_users: int,
+                         rank: int = RANK, block: int = OVERSAMPLE + RANK, seed: int = 0,
+                         tol: float = RITZ_TOL, max_blocks: int = 60) -> Factorization:
+    """Exact truncated SVD by block Krylov iteration with Rayleigh-Ritz (Musco and Musco, 2015).
+
+    The basis ``K`` over users grows by one block per step (``X^T X`` applied
+    to the newest block, orthogonalised twice against ``K`` and itself); ``Y =
+    X K`` grows alongside on the product side.  The top singular triplets of
+    ``X`` restricted to ``span(K)`` come from the small matrix ``Y^T Y``, and
+    converge far faster than plain subspace iteration on flat spectra.  Both
+    tall blocks stay distributed; only ``m x m`` matrices reach the driver.
+    """
+    checkpoint_dir(cells.sparkSession)
+    k = min(rank, n_products, n_users)
+    b = max(1, min(block, n_products, n_users))
+    start = users.select("user_idx", *[_gaussian(seed, "user_idx", j).alias(f"g{j}") for j in range(b)])
+    q, width = _orthonormalize(start, "user_idx", [f"g{j}" for j in range(b)], "k")
+    basis = q.checkpoint(eager=True)
+    kcols = [f"k{j}" for j in range(width)]
+    newest = kcols
+    y = _multiply(cells, basis, "user_idx", "product_idx", kcols, "y").checkpoint(eager=True)
+    ycols = [f"y{j}" for j in range(width)]
+    previous = None
+    steps = 0
+    while True:
+        values = np.sort(np.linalg.eigvalsh(_block_gram(y, ycols)))[::-1][:k]
+        settled = previous is not None and np.all(np.abs(values - previous) <= tol * max(values[0], 1e-300))
+        # Blocks after the first lie in X's row space: once they cover the product side (or the
+        # basis covers every user) the Krylov space holds all singular triplets.
+        complete = len(kcols) >= n_users or len(kcols) - b >= n_products
+        if settled or complete or steps >= max_blocks:
+            break
+        previous = values
+        last_y = y.select("product_idx", *[F.col(c) for c in ycols[-len(newest):]])
+        z = _multiply(cells, last_y, "product_idx", "user_idx", ycols[-len(newest):], "z")
+        zcols = [f"z{j}" for j in range(len(newest))]
+        joined = basis.join(z, "user_idx", "left").na.fill(0.0, subset=zcols)
+        for _ in range(2):
+            coef = _cross(joined, kcols, zcols)
+            joined = _minus_projection(joined, "user_idx", kcols, zcols, coef, "w")
+            zcols = [f"w{j}" for j in range(len(newest))]
+            joined = joined.select("user_idx", *kcols, *[F.col(c).alias(f"z{j}") for j, c in enumerate(zcols)])
+            zcols = [f"z{j}" for j in range(len(newest))]
+            joined = joined.checkpoint(eager=True)
+        grown, added = _orthonormalize(joined, "user_idx", zcols, "n")
+        if added == 0:
+            break
+        offset = len(kcols)
+        new_cols = [f"k{offset + j}" for j in range(added)]
+        fresh = grown.select("user_idx", *[F.col(f"n{j}").alias(c) for j, c in enumerate(new_cols)])
+        basis = basis.join(fresh, "user_idx").checkpoint(eager=True)
+        kcols, newest = kcols + new_cols, new_cols
+        y_new = _multiply(cells, fresh, "user_idx", "product_idx", new_cols, "t")
+        y_new = y_new.select("product_idx", *[F.col(f"t{j}").alias(f"y{offset + j}") for j in range(added)])
+        y = y.join(y_new, "product_idx", "left").na.fill(0.0).checkpoint(eager=True)
+        ycols = ycols + [f"y{offset + j}" for j in range(added)]
+        steps += 1
+    vals, vecs = np.linalg.eigh(_block_gram(y, ycols))
+    order = np.argsort(vals)[::-1][:k]
+    sigma = np.sqrt(np.clip(vals[order], 0.0, None))
+    factors = _combine(y, "product_idx", ycols, vecs[:, order], "f")
+    factors = factors.select("product_idx", F.array(*[F.col(f"f{j}") for j in range(k)]).alias("factors"))
+    return Factorization(sigma, factors, steps)
+
+
 def fix_signs(factors: DataFrame, ids: DataFrame, rank: int) -> DataFrame:
     """Flip components so their largest-magnitude entry is positive (ties: smallest id).
 
@@ -256,4 +359,4 @@ def factorize(cells: DataFrame, users: DataFrame, n_products: int, n_users: int,
     """The exact truncated SVD: the Gram way when small enough, else iteration to convergence."""
     if min(n_products, n_users) <= gram_limit:
         return gram_factorization(cells, n_products, n_users, rank)
-    return subspace_factorization(cells, users, n_products, n_users, rank=rank, steps=None)
+    return krylov_factorization(cells, users, n_products, n_users, rank=rank)

@@ -59,6 +59,17 @@ def test_subspace_iteration_converges_and_randomised_is_bounded(spark):
     assert np.allclose(np.abs(f), np.abs(g), atol=1e-9)
 
 
+def test_block_krylov_is_exact(spark):
+    rng = np.random.default_rng(8)
+    x = sparse_matrix(rng, 24, 50, 0.3)
+    result = factorize.krylov_factorization(cells_frame(spark, x), users_frame(spark, 50), 24, 50, rank=3, block=5)
+    s = np.linalg.svd(x, compute_uv=False)
+    assert np.allclose(result.singular_values, s[:3], rtol=1e-10)
+    got = np.vstack(result.factors.toPandas().sort_values("product_idx")["factors"].to_numpy())
+    _, _, vt = np.linalg.svd(x, full_matrices=False)
+    assert np.allclose(np.abs(got), np.abs(x @ vt[:3].T), atol=1e-6)
+
+
 def test_sign_rule_and_planted_groups(spark):
     rng = np.random.default_rng(7)
     x = np.zeros((36, 120))
