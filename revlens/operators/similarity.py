@@ -106,6 +106,19 @@ def _matrix(units: pd.Series):
     return m, null
 
 
+def _arrow_matrix(units: pa.ListArray):
+    """Dense matrix of a list column (rows of equal width); null lists become null rows."""
+    null = units.is_null().to_numpy(zero_copy_only=False)
+    lengths = units.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    width = int(lengths.max()) if len(lengths) else 0
+    m = np.zeros((len(units), width))
+    values = units.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    rows = np.repeat(np.arange(len(units)), lengths)
+    cols = np.concatenate([np.arange(n) for n in lengths]) if len(lengths) else np.zeros(0, np.int64)
+    m[rows, cols.astype(np.int64)] = values
+    return m, null
+
+
 def _rank_row(scores: np.ndarray, cand_order: np.ndarray, k: int) -> np.ndarray:
     """Indices of the best k candidates of one query row (scores NaN = null, -inf = excluded)."""
     valid = ~np.isneginf(scores)
@@ -156,9 +169,9 @@ def top_neighbours(factors: DataFrame, k: int = K, max_broadcast_bytes: int = MA
 def _top_k_broadcast(unit: DataFrame, k: int) -> DataFrame:
     spark = unit.sparkSession
     # Size checked by the caller: products x factor width fits the broadcast bound.
-    table = unit.orderBy("product_id").toPandas()
-    c_ids = table["product_id"].to_numpy(dtype=object)
-    c_mat, c_null = _matrix(table["unit"])
+    table = unit.orderBy("product_id").toArrow()
+    c_ids = table.column("product_id").to_numpy(zero_copy_only=False).astype(object)
+    c_mat, c_null = _arrow_matrix(table.column("unit").combine_chunks())
     shared = spark.sparkContext.broadcast((c_ids, c_mat, c_null))
 
     def score(batches):
