@@ -21,8 +21,9 @@ def field_value(line: Column, truncate: bool = True) -> Column:
     """The value of a ``key: value`` line.
 
     With ``truncate`` the value stops at its own first ``": "`` (so
-    ``text: Verdict: great`` gives ``Verdict``), which is how the original
-    loader reads the dumps.  Without it the whole remainder is kept.
+    ``text: Verdict: great`` gives ``Verdict``); this is the default because
+    titles, training texts and deduplication of the clean table are defined
+    on it.  Without it the whole remainder is kept.
     A line without the separator gives null; callers reject such records.
     """
     found = F.instr(line, FIELD_SEPARATOR)

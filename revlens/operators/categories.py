@@ -3,7 +3,7 @@
 The file is Latin-1 text whose line order carries meaning: a path belongs to
 the id on the line just before it.  Only the first path after an id is read,
 an id is any line containing ``B00``, and nothing is trimmed or deduplicated;
-this keeps the original loader's results on the same file.
+these rules define which category row a product gets.
 """
 
 from __future__ import annotations

@@ -1,6 +1,6 @@
 """Build the clean, labelled review table from parsed reviews and categories.
 
-Order matters and follows the original loader: inner join on product id (a
+Order matters and is part of the table's definition: inner join on product id (a
 product listed k times repeats its reviews k times), drop null texts,
 deduplicate over the nine raw columns, and only then normalise labels and
 keep the allowed top levels.  Rows that become equal through normalising are

@@ -21,7 +21,7 @@ def parsed_reviews(spark: SparkSession, root: str, truncate: bool = True) -> Dat
 
 
 def parse_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Values cut at their own first ``": "``, as the original loader reads them."""
+    """Values cut at their own first ``": "`` (the default reading of the dumps)."""
     return parsed_reviews(spark, root, truncate=True)
 
 
