@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, quality_rules, token_counts
+from revlens.llm import bpe, decontamination, quality_rules, sharding, simhash, token_counts
 from revlens.sources.tables import read_table
 
 
@@ -39,3 +39,23 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 def rate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality metrics of every document, with the verdicts of both rule tables."""
     return quality_rules.measure(read_table(spark, root, "documents")).withColumnRenamed("key", "doc_id").drop("row")
+
+
+def place_documents(spark: SparkSession, root: str) -> DataFrame:
+    """All documents with the name of their shard, one of 64."""
+    return sharding.place(read_table(spark, root, "documents"), [f"shard-{k:02}" for k in range(64)])
+
+
+def link_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    found = simhash.near_duplicates(read_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document repeats runs of ten words of the benchmark, and of which items."""
+    found = decontamination.find_phrases(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    items = F.array_distinct(F.transform("hits", lambda h: h.item_id.cast("string")))
+    return found.select("doc_id", "n_words", decontamination.hit_words(F.col("hits")).alias("n_hit"), F.sort_array(items).alias("items")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
