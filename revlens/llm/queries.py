@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, decontamination, quality_rules, sharding, simhash, token_counts
+from revlens.llm import bpe, decontamination, quality_rules, sharding, simhash, token_counts, warc
+from revlens.llm.storage import work_folder
 from revlens.sources.tables import read_table
 
 
@@ -59,3 +60,10 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", decontamination.hit_words(F.col("hits")).alias("n_hit"), F.sort_array(items).alias("items")).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def archive_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from WARC archives that were written from the page table."""
+    files = warc.write_archives(read_table(spark, root, "pages"), work_folder(spark, "archives"))
+    return warc.read_archives(files).select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                            "refers_to", "target_uri", "problem")
