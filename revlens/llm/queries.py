@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, decontamination, quality_rules, sharding, simhash, token_counts, warc
+from revlens.llm import bpe, decontamination, quality_rules, sharding, simhash, suffix_dedup, token_counts, warc
 from revlens.llm.storage import work_folder
 from revlens.sources.tables import read_table
 
@@ -67,3 +67,10 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     files = warc.write_archives(read_table(spark, root, "pages"), work_folder(spark, "archives"))
     return warc.read_archives(files).select(F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                                             "refers_to", "target_uri", "problem")
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many bytes of every document also stand earlier in the corpus, and a digest of the rest."""
+    found = suffix_dedup.remove_repeats(read_table(spark, root, "documents"))
+    return found.select("row.doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))
