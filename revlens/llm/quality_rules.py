@@ -109,4 +109,6 @@ def measure(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> Data
 
 def keep_good(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The input rows, unchanged, whose text passes both rule tables."""
-    return measure(docs, key=key, text=text).where("kept").select("row.*")
+    rated = measure(docs, key=key, text=text)
+    # A filter would be pushed below the metrics and repeat their expressions; a generator is not.
+    return rated.select(F.inline(F.when(F.col("kept"), F.array("row"))))
