@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, decontamination, quality_rules, sharding, simhash, suffix_dedup, token_counts, warc
+from revlens.llm import bpe, decontamination, quality_classifier, quality_rules, sharding, simhash, suffix_dedup, token_counts, warc
 from revlens.llm.storage import work_folder
 from revlens.sources.tables import read_table
 
@@ -74,3 +74,12 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = suffix_dedup.remove_repeats(read_table(spark, root, "documents"))
     return found.select("row.doc_id", (F.length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document by a classifier that never saw the held-out fifth of the labels."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
+    model = quality_classifier.fit(quality_classifier.with_labels(docs.where(~held_out), read_table(spark, root, "labels")))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

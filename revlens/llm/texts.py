@@ -20,3 +20,13 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[list[str]]:
     for first, last in zip(cuts, cuts[1:]):
         if last > first:
             yield [text or "" for text in texts.slice(first, last - first).to_pylist()]
+
+
+_BASE = 0x5851F42D4C957F2D
+
+
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each run, equal for equal runs wherever they stand."""
+    powers = lambda base: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(data), base, np.uint64)]))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(_BASE)[:-1])])
+    return (sums[end] - sums[start]) * powers(pow(_BASE, -1, 1 << 64))[start]
