@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, decontamination, quality_classifier, quality_rules, sharding, simhash, suffix_dedup, token_counts, warc
+from revlens.llm import bpe, decontamination, license_scan, quality_classifier, quality_rules, sharding, simhash, suffix_dedup, token_counts, warc
 from revlens.llm.storage import work_folder
 from revlens.sources.tables import read_table
 
@@ -83,3 +83,8 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality_classifier.fit(quality_classifier.with_labels(docs.where(~held_out), read_table(spark, root, "labels")))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def find_license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every licence notice in the documents with its family."""
+    return license_scan.scan(read_table(spark, root, "documents"))
