@@ -86,12 +86,11 @@ def linked_pairs(fingerprints: DataFrame, most: int = MOST_BITS, blocks: int = B
     """Pairs (a, b), a < b, of the distinct longs in ``fp`` that differ in 1 to ``most`` bits."""
     if not 0 < most < blocks:
         raise ValueError("the bit distance must be at least 1 and below the number of blocks")
-    distance = lambda pivot: F.bit_count(F.col("fp").bitwiseXOR(F.lit(pivot)))
-    table = fingerprints.select("fp", *[
-        F.array(*[(distance(p) - F.bit_count("fp")).cast("tinyint") for p in block]).alias(f"block{k}")
-        for k, block in enumerate(pivots(blocks))])
-    keys = [F.xxhash64(F.lit(n), *[F.col(f"block{k}") for k in same])
-            for n, same in enumerate(combinations(range(blocks), blocks - most))]
+    distance = lambda pivot: F.bit_count(F.col("fp").bitwiseXOR(F.lit(pivot))).cast("tinyint")
+    table = fingerprints.select("fp", *[F.array(*map(distance, block)).alias(f"block{k}") for k, block in enumerate(pivots(blocks))])
+    # Less the distance to zero, the coordinates of a block depend on its own bits alone.
+    own = [F.transform(f"block{k}", lambda d: d - F.bit_count("fp")) for k in range(blocks)]
+    keys = [F.xxhash64(F.lit(n), *[own[k] for k in same]) for n, same in enumerate(combinations(range(blocks), blocks - most))]
     keyed = table.select("fp", F.concat(*[f"block{k}" for k in range(blocks)]).alias("row"), F.explode(F.array(*keys)).alias("key"))
     left = keyed.select("key", F.col("fp").alias("a"), F.col("row").alias("row_a"))
     right = keyed.select("key", F.col("fp").alias("b"), F.col("row").alias("row_b"))
