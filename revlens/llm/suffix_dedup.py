@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.storage import store
 from revlens.llm.suffix_arrays import later_windows
-from revlens.llm.texts import slices
+from revlens.llm.texts import run_hashes, slices
 
 WINDOW, ANCHOR = 100, 32
 SHARD_BYTES = 4 << 20
@@ -86,10 +86,7 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(starts)))
     start, owner, anchor = starts[first], owner[first], anchor[first]
-    # Sums of bytes times powers; the last factor lifts all contexts to the same power.
-    powers = np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(data), 0x5851F42D4C957F2D, np.uint64)]))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:-1])])
-    whole = (sums[start + count + WINDOW - 1] - sums[start]) * powers[len(data) - start]
+    whole = run_hashes(data, start, start + count + WINDOW - 1)
     return owner, start - begins[owner], count, grams[anchor], _mixed(whole + count.astype(np.uint64))
 
 
