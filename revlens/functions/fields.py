@@ -34,10 +34,6 @@ def field_value(line: Column, truncate: bool = True) -> Column:
     return F.when(found > 0, value)
 
 
-def has_separator(line: Column) -> Column:
-    return F.coalesce(F.instr(line, FIELD_SEPARATOR) > 0, F.lit(False))
-
-
 def evaluated_once(df):
     """``df`` behind a generator, so later filters cannot be pushed into its projection.
 

@@ -59,8 +59,3 @@ def label_map(categories: DataFrame, level_cols: tuple[str, ...] = ("cat1", "cat
         part = categories.select(F.col(c).alias("raw"))
         raws = part if raws is None else raws.unionByName(part)
     return raws.distinct().select("raw", normalize_label(F.col("raw")).alias("label"))
-
-
-def filter_id_lines(pairs: DataFrame, marker: str = ID_MARKER) -> DataFrame:
-    """Keep line pairs whose earlier line contains ``marker`` anywhere (case-sensitive)."""
-    return pairs.where(F.col("prev_line").contains(marker))

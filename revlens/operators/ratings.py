@@ -40,9 +40,15 @@ def keep_popular_products(df: DataFrame, min_count: int = MIN_PRODUCT_ROWS) -> D
     return df.join(product_support(df, min_count).select("product_id"), "product_id", "left_semi")
 
 
+# Spark's own cast also takes words such as NaN and type suffixes such as 5.0d.
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parse_score(score):
-    """Score string as a 32-bit float; null when it does not parse (never an error)."""
-    return F.col(score).try_cast("float") if isinstance(score, str) else score.try_cast("float")
+    """Decimal score string as a 32-bit float; null when it is no finite number (never an error)."""
+    text = F.col(score) if isinstance(score, str) else score
+    value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("float"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def project_ratings(df: DataFrame) -> DataFrame:

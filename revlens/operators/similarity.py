@@ -45,7 +45,7 @@ def normalized_factors(factors: DataFrame) -> DataFrame:
     norm = F.sqrt(F.aggregate("_c", F.lit(0.0), lambda acc, x: acc + x * x))
     return (factors.withColumn("_mean", mean).withColumn("_c", centred)
                    .withColumn("_norm", norm)
-                   .select("product_id", F.when(F.col("_norm") > 0, F.transform("_c", lambda x: x / F.col("_norm")))
+                   .select("product_id", F.when((F.array_min("factors") < F.array_max("factors")) & (F.col("_norm") > 0), F.transform("_c", lambda x: x / F.col("_norm")))
                            .alias("unit")))
 
 
