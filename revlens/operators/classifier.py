@@ -75,31 +75,26 @@ def design_rows(features: DataFrame, labelled: DataFrame, vocab: DataFrame, labe
                             F.coalesce(F.col("_x.weight"), F.array().cast("array<double>")).alias("val")))
 
 
-# Up to this many partitions the partial vectors are summed on the driver;
-# beyond it they are combined on the executors first.
-DIRECT_SUM_PARTITIONS = 64
+# Numbers of a summed vector that one task adds up.
+SUM_CHUNK = 1 << 20
 
 
-def sum_partials(parts: DataFrame, size: int, n_partitions: int | None = None) -> np.ndarray:
+def sum_partials(parts: DataFrame, size: int) -> np.ndarray:
     """Sum of one packed float64 vector (column ``g``) per partition.
 
-    Each partition contributes one model-sized vector, so with few
-    partitions they are collected and added; with many, ``treeAggregate``
-    adds them on the executors so the driver receives one vector.
+    The vectors are cut into chunks that are added on the executors, so the
+    driver receives one vector whatever the number of partitions.
     """
-    if n_partitions is None:
-        n_partitions = parts.rdd.getNumPartitions()
-    if n_partitions <= DIRECT_SUM_PARTITIONS:
-        total = np.zeros(size)
-        for row in parts.collect():
-            total += np.frombuffer(row[0], dtype=np.float64)
-        return total
+    chunk = SUM_CHUNK
 
-    def add(a, b):
-        return a + b
+    def cut(row):
+        vector = np.frombuffer(row[0], dtype=np.float64)
+        return [(k, vector[k:k + chunk]) for k in range(0, len(vector), chunk)]
 
-    vectors = parts.rdd.map(lambda r: np.frombuffer(r[0], dtype=np.float64))
-    return vectors.treeAggregate(np.zeros(size), add, add, depth=2)
+    total = np.zeros(size)
+    for k, part in parts.rdd.flatMap(cut).reduceByKey(np.add, numPartitions=-(-max(size, 1) // chunk)).collect():
+        total[k:k + len(part)] = part
+    return total
 
 
 def _logits(idx_rows, idx, val, n, coef, intercept):
@@ -113,12 +108,6 @@ def _full_logits(z, binary):
     return np.hstack([np.zeros((z.shape[0], 1)), z]) if binary else z
 
 
-def _softmax(z):
-    z = z - z.max(axis=1, keepdims=True)
-    e = np.exp(z)
-    return e / e.sum(axis=1, keepdims=True)
-
-
 # Documents are packed into blocks of at most this many stored weights.
 BLOCK_WEIGHTS = 1 << 20
 
@@ -206,7 +195,6 @@ class _Evaluator:
         self.use_broadcast = (n_vec * (n_feat + 1) * 8) <= max_broadcast_bytes
         self._cells = None
         self.blocks = pack_design(rows).persist() if self.use_broadcast else None
-        self.n_partitions = rows.rdd.getNumPartitions()
 
     def _sums_broadcast(self, coef, intercept):
         shared = self.sc.broadcast((coef, intercept))
@@ -222,7 +210,7 @@ class _Evaluator:
         def add(a, b):
             return a + b
 
-        total = sum_partials(self.blocks.mapInArrow(partials, "g binary"), size, self.n_partitions)
+        total = sum_partials(self.blocks.mapInArrow(partials, "g binary"), size)
         shared.unpersist()
         return total[0], total[1:1 + self.n_vec * self.n_feat].reshape(self.n_vec, self.n_feat), total[-self.n_vec:]
 
@@ -321,6 +309,8 @@ def lbfgs(fun, x0, max_iter=MAX_ITER, memory=10, gtol=1e-10, ftol=1e-14):
         x, f, g, extra = x_new, f_new, g_new, extra_new
         if decrease <= ftol * max(abs(f), 1.0) and np.max(np.abs(g)) <= 1e-6:
             break
+    else:
+        raise RuntimeError(f"the fit still improves after {max_iter} steps")
     return x, f, g, extra, it
 
 

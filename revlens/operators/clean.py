@@ -50,9 +50,15 @@ def filter_categories(df: DataFrame, allowed: tuple[str, ...] = ALLOWED_TOP_LEVE
 
 def clean_reviews(reviews: DataFrame, categories: DataFrame,
                   allowed: tuple[str, ...] = ALLOWED_TOP_LEVELS) -> DataFrame:
-    """The nine-column clean review table from parsed reviews and raw category rows."""
-    joined = filter_text_present(attach_categories(reviews, categories))
-    return filter_categories(normalize_levels(dedupe_reviews(joined)), allowed)
+    """The nine-column clean review table from parsed reviews and raw category rows.
+
+    Distinct reviews joined to distinct category rows are the distinct joined
+    rows.  Deduplicating first leaves nothing to group after the join, so a hot
+    product's partition can be split.
+    """
+    unique = dedupe_reviews(filter_text_present(reviews), REVIEW_FIELDS)
+    labelled = filter_categories(normalize_levels(dedupe_reviews(categories, ["product_id", *LEVELS])), allowed)
+    return attach_categories(unique, labelled).select(*CLEAN_COLUMNS)
 
 
 def union_sources(*dfs: DataFrame) -> DataFrame:

@@ -50,6 +50,10 @@ RANDOMIZED_STEPS = 7
 MAX_STEPS = 1000
 RITZ_TOL = 1e-14
 
+class NotConverged(RuntimeError):
+    """A solver reached its last step before its result settled."""
+
+
 @dataclass
 class Factorization:
     singular_values: np.ndarray
@@ -130,7 +134,9 @@ def gram_factorization(cells: DataFrame, n_products: int, n_users: int, rank: in
     spark = cells.sparkSession
     k = min(rank, n_products, n_users)
     if n_products <= n_users:
-        values, vectors = _top_eigen(_gram(cells, n_products, "product_idx", "user_idx"), k)
+        gram = _gram(cells, n_products, "product_idx", "user_idx")
+        values, vectors = _top_eigen(gram, k)
+        vectors[np.diag(gram) == 0] = 0.0  # products with zero ratings only have no factors, not rounding noise
         sigma = np.sqrt(values)
         factors = _vectors_frame(spark, "product_idx", vectors * sigma).withColumnRenamed("v", "factors")
     else:
@@ -191,6 +197,20 @@ def _orthonormalize(df: DataFrame, key: str, cols: list[str], out: str) -> tuple
     return _combine(df, key, cols, transform[:, ::-1], out), int(keep.sum())
 
 
+def _largest(values: np.ndarray, k: int) -> np.ndarray:
+    """The ``k`` largest values in falling order, filled up with zeros where the matrix has a lower rank."""
+    top = np.sort(values)[::-1][:k]
+    return np.append(top, np.zeros(k - len(top)))
+
+
+def _leading(gram: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values and vectors (as columns) of the ``k`` leading components; missing ones are zero."""
+    values, vectors = np.linalg.eigh(gram)
+    order = np.argsort(values)[::-1][:k]
+    vectors = np.hstack([vectors[:, order], np.zeros((len(gram), k - len(order)))])
+    return np.sqrt(np.clip(_largest(values, k), 0.0, None)), vectors
+
+
 def _multiply(cells: DataFrame, block: DataFrame, from_key: str, to_key: str, cols: list[str], out: str) -> DataFrame:
     return (cells.join(block, from_key)
                  .groupBy(to_key)
@@ -221,9 +241,11 @@ def subspace_factorization(cells: DataFrame, users: DataFrame, n_products: int,
         qcols = [f"q{j}" for j in range(width)]
         y = _multiply(cells, q, "user_idx", "product_idx", qcols, "y").checkpoint(eager=True)
         ycols = [f"y{j}" for j in range(width)]
-        ritz = np.sort(np.linalg.eigvalsh(_block_gram(y, ycols)))[::-1][:k]
+        ritz = _largest(np.linalg.eigvalsh(_block_gram(y, ycols)), k)
         settled = previous is not None and np.all(np.abs(ritz - previous) <= tol * max(ritz[0], 1e-300))
         if step >= limit or (steps is None and settled):
+            if steps is None and not settled:
+                raise NotConverged(f"singular values still change after {step} steps")
             break
         previous = ritz
         z = _multiply(cells, y, "product_idx", "user_idx", ycols, "z")
@@ -231,10 +253,8 @@ def subspace_factorization(cells: DataFrame, users: DataFrame, n_products: int,
         q = q.checkpoint(eager=True)
         step += 1
     # Rayleigh-Ritz: with Q orthonormal, the SVD of Y = X Q gives X's top singular triplets.
-    values, vectors = np.linalg.eigh(_block_gram(y, ycols))
-    order = np.argsort(values)[::-1][:k]
-    sigma = np.sqrt(np.clip(values[order], 0.0, None))
-    factors = _combine(y, "product_idx", ycols, vectors[:, order], "f")
+    sigma, vectors = _leading(_block_gram(y, ycols), k)
+    factors = _combine(y, "product_idx", ycols, vectors, "f")
     factors = factors.select("product_idx", F.array(*[F.col(f"f{j}") for j in range(k)]).alias("factors"))
     return Factorization(sigma, factors, step)
 
@@ -299,13 +319,15 @@ def krylov_factorization(cells: DataFrame, users: DataFrame, n_products: int, n_
     previous = None
     steps = 0
     while True:
-        values = np.sort(np.linalg.eigvalsh(_block_gram(y, ycols)))[::-1][:k]
+        values = _largest(np.linalg.eigvalsh(_block_gram(y, ycols)), k)
         settled = previous is not None and np.all(np.abs(values - previous) <= tol * max(values[0], 1e-300))
         # Blocks after the first lie in X's row space: once they cover the product side (or the
         # basis covers every user) the Krylov space holds all singular triplets.
         complete = len(kcols) >= n_users or len(kcols) - b >= n_products
-        if settled or complete or steps >= max_blocks:
+        if settled or complete:
             break
+        if steps >= max_blocks:
+            raise NotConverged(f"singular values still change after {steps} blocks")
         previous = values
         last_y = y.select("product_idx", *[F.col(c) for c in ycols[-len(newest):]])
         z = _multiply(cells, last_y, "product_idx", "user_idx", ycols[-len(newest):], "z")
@@ -331,10 +353,8 @@ def krylov_factorization(cells: DataFrame, users: DataFrame, n_products: int, n_
         y = y.join(y_new, "product_idx", "left").na.fill(0.0).checkpoint(eager=True)
         ycols = ycols + [f"y{offset + j}" for j in range(added)]
         steps += 1
-    vals, vecs = np.linalg.eigh(_block_gram(y, ycols))
-    order = np.argsort(vals)[::-1][:k]
-    sigma = np.sqrt(np.clip(vals[order], 0.0, None))
-    factors = _combine(y, "product_idx", ycols, vecs[:, order], "f")
+    sigma, vectors = _leading(_block_gram(y, ycols), k)
+    factors = _combine(y, "product_idx", ycols, vectors, "f")
     factors = factors.select("product_idx", F.array(*[F.col(f"f{j}") for j in range(k)]).alias("factors"))
     return Factorization(sigma, factors, steps)
 

@@ -58,16 +58,24 @@ def category_model_rows(model: CategoryModel) -> DataFrame:
 
 
 def save_category_model(corpus: CategoryCorpus, store: str, run_id: str, tags: dict[str, str | None]) -> None:
+    """Save the report, then the coefficients under the same version: only they make the save count."""
     model = corpus.model
-    model_store.save_model(category_model_rows(model), models_root(store), CATEGORY_MODEL, run_id, tags)
     report = training_report(corpus).withColumn("labels", F.array(*[F.lit(l) for l in model.labels]))
-    model_store.save_model(report, models_root(store), CATEGORY_MODEL + "-report", run_id, tags)
+    version = versions.new_version_id()
+    model_store.save_model(report, models_root(store), CATEGORY_MODEL + "-report", run_id, tags, version)
+    model_store.save_model(category_model_rows(model), models_root(store), CATEGORY_MODEL, run_id, tags, version)
+
+
+def category_report(spark: SparkSession, store: str, run_id: str) -> DataFrame:
+    """Labels and training metrics of the category model that ``load_category_model`` reads."""
+    version = model_store.latest_version(spark, models_root(store), CATEGORY_MODEL, run_id)
+    return model_store.load_model(spark, models_root(store), CATEGORY_MODEL + "-report", run_id, version)
 
 
 def load_category_model(spark: SparkSession, store: str, run_id: str) -> CategoryModel:
     """A saved category model, ready for scoring."""
     rows = model_store.load_model(spark, models_root(store), CATEGORY_MODEL, run_id)
-    report = model_store.load_model(spark, models_root(store), CATEGORY_MODEL + "-report", run_id).first()
+    report = category_report(spark, store, run_id).first()
     labels = list(report["labels"])
     vector_labels = labels[1:] if len(labels) == 2 else labels
     position = F.array_position(F.array(*[F.lit(l) for l in vector_labels]), F.col("label"))
@@ -104,28 +112,28 @@ def category_model_train_job(spark: SparkSession, root: str, store: str, run_id:
     corpus = CategoryCorpus(spark, root, clean=clean)
     save_category_model(corpus, store, run_id, tags)
     registry.register(spark, store, CATEGORY_MODEL, run_id, tags)
-    report = model_store.load_model(spark, models_root(store), CATEGORY_MODEL + "-report", run_id)
-    return report.select(*REPORT_COLUMNS, "run_id", *model_store.TAGS)
+    return category_report(spark, store, run_id).select(*REPORT_COLUMNS, "run_id", *model_store.TAGS)
 
 
-def _promote(spark: SparkSession, store: str, model_name: str, job_run_id: str):
+def _deployed(spark: SparkSession, store: str, model_name: str, job_run_id: str, load):
+    """The model that ``load`` reads for the job run's version, which is promoted only once it is loaded."""
     version = registry.lookup_version(registry.current(spark, store), model_name, job_run_id)
+    model = load(version["tracking_run_id"])
     registry.set_stage(spark, store, model_name, version["version"], registry.PRODUCTION)
-    return version
+    return model
 
 
 def recommender_deploy_job(spark: SparkSession, root: str, store: str, job_run_id: str) -> DataFrame:
     """Promote the recommender a job run registered and answer the basket log with it."""
-    version = _promote(spark, store, RECOMMENDER, job_run_id)
-    model = model_store.load_model(spark, models_root(store), RECOMMENDER, version["tracking_run_id"])
+    model = _deployed(spark, store, RECOMMENDER, job_run_id,
+                      lambda run: model_store.load_model(spark, models_root(store), RECOMMENDER, run))
     requests = tables.read_table(spark, root, "recommend_requests")
     return sv.answer_recommend_requests(sv.parse_recommend_requests(requests), model)
 
 
 def category_model_deploy_job(spark: SparkSession, root: str, store: str, job_run_id: str) -> DataFrame:
     """Promote the classifier a job run registered and answer the text request log with it."""
-    version = _promote(spark, store, CATEGORY_MODEL, job_run_id)
-    model = load_category_model(spark, store, version["tracking_run_id"])
+    model = _deployed(spark, store, CATEGORY_MODEL, job_run_id, lambda run: load_category_model(spark, store, run))
     requests = tables.read_table(spark, root, "classify_requests")
     return sv.answer_classify_requests(sv.parse_classify_requests(requests), model, tables.stop_words(spark, root))
 
@@ -144,6 +152,6 @@ def promote_model_version(spark: SparkSession, root: str, model_name: str = RECO
     Without ``job_run_id`` the job run of the model's newest tagged version is used.
     """
     snapshot = tables.read_table(spark, root, "model_versions")
-    run = job_run_id or registry.latest_job_run(snapshot, model_name)
+    run = registry.latest_job_run(snapshot, model_name) if job_run_id is None else job_run_id
     version = registry.lookup_version(snapshot, model_name, run)
     return registry.promoted(snapshot, model_name, version["version"])

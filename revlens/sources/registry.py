@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revlens.sources.versions import claim
 from revlens.sources.versions import exists as versions_exist
 
 PRODUCTION = "Production"
@@ -90,9 +91,15 @@ def current(spark: SparkSession, store: str) -> DataFrame:
 
 def register(spark: SparkSession, store: str, model_name: str, tracking_run_id: str,
              tags: dict[str, str | None]) -> int:
-    """Register a new version of ``model_name`` carrying the tags; returns its number."""
+    """Register a new version of ``model_name`` carrying the tags; returns its number.
+
+    The number is claimed by a file of its own first, so jobs that register at
+    the same time get different ones.
+    """
     existing = current(spark, store).where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
     version = (existing or 0) + 1
+    while not claim(spark, f"{store.rstrip('/')}/registry-numbers/{model_name}-{version}"):
+        version += 1
     row = spark.createDataFrame(
         [("register", tracking_run_id, model_name, version, "None",
           tags.get("git_sha"), tags.get("job_id"), tags.get("job_run_id"))],
