@@ -109,3 +109,21 @@ def score_distribution(spark: SparkSession, root: str) -> DataFrame:
     # At most a handful of categories, each with its few score values.
     per_category = Window.partitionBy("cat1")
     return counts.select("cat1", "score", "n", (F.col("n") / F.sum("n").over(per_category)).alias("share"))
+
+
+# Rating columns of the wide export when no products are named.
+EXPORTED_PRODUCTS = 10
+
+
+def pivot_ratings(spark: SparkSession, root: str, products: list[str] | None = None) -> DataFrame:
+    """A row per active user with the mean rating of each chosen product (``p1``, ``p2``, ...), 0 where there is none.
+
+    By default these are the ten products with the most rows; missing ones leave columns of 0.
+    """
+    if products is None:
+        top = product_support(spark, root).orderBy(F.desc("n_rows"), "product_id").limit(EXPORTED_PRODUCTS)
+        products = [row["product_id"] for row in top.collect()]
+        products += [None] * (EXPORTED_PRODUCTS - len(products))
+    rating = lambda product: F.max(F.when(F.col("product_id") == F.lit(product), F.col("rating")))
+    return mean_ratings(spark, root).groupBy("user_id").agg(
+        *[F.coalesce(rating(product), F.lit(0.0)).alias(f"p{k}") for k, product in enumerate(products, 1)])

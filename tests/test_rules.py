@@ -10,6 +10,7 @@ from revlens.functions.requests import id_text
 from revlens.operators import clean, factorize, ratings, similarity
 from revlens.operators.classifier import lbfgs
 from revlens.plans import jobs
+from revlens.plans import ratings as plans
 from revlens.sources import model_store, registry
 
 
@@ -101,3 +102,12 @@ def test_a_stopped_save_leaves_the_last_model_whole(spark, small_root, scratch_d
     assert jobs.category_report(spark, scratch_dir, "run-1").select(saved[0].__fields__).collect() == saved
     answers = jobs.category_model_deploy_job(spark, small_root, scratch_dir, "r")
     assert answers.count() == spark.read.parquet(f"{small_root}/classify_requests.parquet").select("request_id").distinct().count()
+
+
+def test_wide_ratings_hold_the_mean_of_every_chosen_product(spark, small_root):
+    means = {(r.user_id, r.product_id): r.rating for r in plans.mean_ratings(spark, small_root).collect()}
+    support = sorted(plans.product_support(spark, small_root).collect(), key=lambda r: (-r.n_rows, r.product_id))
+    top = [r.product_id for r in support[:10]]
+    for products, columns in ((None, top + [None] * (10 - len(top))), ([top[0], "nothing", top[0]], [top[0], "nothing", top[0]])):
+        got = {r.user_id: tuple(r)[1:] for r in plans.pivot_ratings(spark, small_root, products).collect()}
+        assert got == {u: tuple(means.get((u, p)) or 0.0 for p in columns) for u, _ in means}
