@@ -16,5 +16,4 @@ def tokenize(text: Column) -> Column:
 
 def drop_words(tokens: Column, words: list[str]) -> Column:
     """``tokens`` without any token equal to one of ``words``; order and repeats kept."""
-    stop = F.array(*[F.lit(w) for w in words]) if words else F.array().cast("array<string>")
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    return F.filter(tokens, lambda t: ~t.isin(words))

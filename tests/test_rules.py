@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from revlens.functions.requests import id_text
+from revlens.functions.text import drop_words
 from revlens.operators import clean, factorize, ratings, similarity
 from revlens.operators.classifier import lbfgs
 from revlens.plans import jobs
 from revlens.plans import ratings as plans
-from revlens.sources import model_store, registry
+from revlens.sources import dumps, model_store, registry
 
 
 def test_only_finite_decimal_numbers_are_scores(spark):
@@ -111,3 +112,16 @@ def test_wide_ratings_hold_the_mean_of_every_chosen_product(spark, small_root):
     for products, columns in ((None, top + [None] * (10 - len(top))), ([top[0], "nothing", top[0]], [top[0], "nothing", top[0]])):
         got = {r.user_id: tuple(r)[1:] for r in plans.pivot_ratings(spark, small_root, products).collect()}
         assert got == {u: tuple(means.get((u, p)) or 0.0 for p in columns) for u, _ in means}
+
+
+def test_a_byte_that_is_not_text_does_not_stop_a_scan(spark, scratch_dir):
+    with open(f"{scratch_dir}/baby.txt", "wb") as file:
+        file.write(b"a: caf\xe9\n\nb: 2\n\n")
+    found = dumps.scan_records(spark, f"{scratch_dir}/baby.txt").select("ordinal", F.length(F.col("record").cast("binary")).alias("n"))
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 7), (1, 4)]
+
+
+def test_stop_words_are_dropped_in_order(spark):
+    row = spark.range(1).select(drop_words(F.split(F.lit("to be or not to be it's"), " "), ["to", "it's"]).alias("some"),
+                                drop_words(F.array(F.lit("a")), []).alias("none")).first()
+    assert (row.some, row.none) == (["be", "or", "not", "be"], ["a"])
