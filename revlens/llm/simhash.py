@@ -29,6 +29,7 @@ from revlens.llm.texts import slices
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 SHINGLE_WORDS, HASH_SEED = 3, 42
 MOST_BITS = 2
+SLICE_BYTES = 1 << 20
 BLOCKS, PIVOTS_PER_BLOCK = 6, 8
 ONE_PER_BYTE = np.uint64(0x0101010101010101)
 
@@ -68,7 +69,7 @@ def majority_bits(hashes: list[list[int]]) -> np.ndarray:
 def fingerprint(text: Column, size: int = SHINGLE_WORDS, seed: int = HASH_SEED) -> Column:
     """SimHash of a whole text as a signed long; texts without words and nulls have 0."""
     def run(texts: pa.Array) -> pa.Array:
-        found = [majority_bits([shingle_hashes(t, size, seed) for t in part]) for part in slices(texts)]
+        found = [majority_bits([shingle_hashes(t, size, seed) for t in part]) for part in slices(texts, SLICE_BYTES)]
         return pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64))
 
     return F.arrow_udf(run, "bigint")(text)
