@@ -41,9 +41,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                          bpe.decode(F.col("ids"), ranks).cast("string").alias("text"))
+    coded = docs.select("doc_id", "lang", "source", bpe.encode_and_decode(F.col("text"), ranks).alias("c")).select("*", "c.*")
+    return coded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

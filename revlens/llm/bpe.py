@@ -10,7 +10,9 @@ piece once, over the printable byte alphabet.
 from __future__ import annotations
 
 import base64
+import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,8 @@ from revlens.llm.texts import slices
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Distinct pieces whose encoding a worker remembers (about 200 bytes each).
-MAX_PIECES = 400_000
+MAX_PIECES = 200_000
+SLICE_BYTES = 1 << 20
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -44,9 +47,10 @@ def _merges(ranks: dict[bytes, int]) -> list[tuple[bytes, bytes]]:
 
 
 class Codec:
-    """Encoder and decoder of one rank file."""
+    """Encoder of one rank file."""
 
     def __init__(self, content: bytes, pattern: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core as it is
         ranks = read_ranks(content)
         write = lambda token: "".join(CHAR_OF_BYTE[b] for b in token)
         self.tokenizer = Tokenizer(models.BPE(vocab={write(t): rank for t, rank in ranks.items()},
@@ -54,46 +58,41 @@ class Codec:
                                               ignore_merges=True))
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.split = regex.compile(pattern).findall
-        self.bytes_of = {rank: token for token, rank in ranks.items()}
-        self.ids: dict[str, bytes] = {}      # of a piece, as packed 32-bit numbers
-        self.starts: dict[str, bytes] = {}   # its tokens' first characters within it
+        self.ids: dict[str, bytes] = {}  # of a piece, as packed 32-bit numbers
 
-    def _learn(self, pieces: list[str]) -> None:
-        new = list(set(pieces).difference(self.ids))
+    def _learn(self, pieces: set[str]) -> None:
+        new = list(pieces.difference(self.ids))
         if len(self.ids) + len(new) > MAX_PIECES:
-            self.ids, self.starts = {}, {}
-            new = list(set(pieces))
-        for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            self.ids, new = {}, list(pieces)
+        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.ids[piece] = np.array(found.ids, "<i4").tobytes()
-            self.starts[piece] = np.array([first for first, _ in found.offsets], "<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         split = [self.split(text) for text in texts]
-        self._learn([piece for pieces in split for piece in pieces])
+        self._learn(set(chain.from_iterable(split)))
         return [np.frombuffer(b"".join(map(self.ids.__getitem__, pieces)), "<i4") for pieces in split]
 
     def offsets(self, texts: list[str]) -> list[np.ndarray]:
         """First character of each token; tokens that share a split character share its place."""
         out = []
-        for text in texts:
-            pieces = self.split(text)
-            self._learn(pieces)
-            within = [np.frombuffer(self.starts[piece], "<i4") for piece in pieces]
+        for pieces in map(self.split, texts):
+            within = [[first for first, _ in found.offsets] for found in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
             first = np.cumsum([0, *map(len, pieces)])[:-1]
-            out.append(np.concatenate([np.zeros(0, "<i4"), *within]) + np.repeat(first, list(map(len, within))))
+            out.append(np.fromiter(chain.from_iterable(within), np.int64) + np.repeat(first, list(map(len, within))))
         return out
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for; characters split over tokens come together again."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def codec(ranks: bytes, pattern: str = SPLIT_PATTERN) -> Codec:
     return Codec(ranks, pattern)
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(ranks: bytes) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(ranks).items()}
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     ends = np.cumsum([0, *map(len, arrays)])
     values = np.concatenate([np.zeros(0, np.int32), *arrays]).astype(np.int32)
@@ -107,7 +106,7 @@ def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     ordinary text.
     """
     def run(texts: pa.Array) -> pa.Array:
-        return _lists([ids for part in slices(texts) for ids in codec(ranks, pattern).encode(part)])
+        return _lists([ids for part in slices(texts, SLICE_BYTES) for ids in codec(ranks, pattern).encode(part)])
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -115,15 +114,29 @@ def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
 def token_offsets(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """For each token id of ``encode``, the text's character (from 0) where it begins."""
     def run(texts: pa.Array) -> pa.Array:
-        return _lists([at for part in slices(texts) for at in codec(ranks, pattern).offsets(part)])
+        return _lists([at for part in slices(texts, SLICE_BYTES) for at in codec(ranks, pattern).offsets(part)])
 
     return F.arrow_udf(run, "array<int>")(text)
 
 
+def _decoded(lists: pa.Array, ranks: bytes) -> pa.Array:
+    # Characters that were split over tokens come together again.
+    token = _token_bytes(ranks).__getitem__
+    return pa.array([b"".join(map(token, x.values.to_numpy().tolist())) if x.is_valid else b"" for x in lists], pa.binary())
+
+
 def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes of an id array; cast to string for the text.  Null gives no bytes."""
-    def run(lists: pa.Array) -> pa.Array:
-        table = codec(ranks, SPLIT_PATTERN)
-        return pa.array([table.decode(x.values.to_pylist() if x.is_valid else []) for x in lists], pa.binary())
+    return F.arrow_udf(lambda lists: _decoded(lists, ranks), "binary")(ids)
+
+
+def encode_and_decode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """``encode`` and ``decode`` of its ids in one pass: a struct (ids, decoded)."""
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [_lists(codec(ranks, pattern).encode(part)) for part in slices(texts, SLICE_BYTES)]
+        ids = pa.concat_arrays([_lists([]), *parts])
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays([pa.array([], pa.binary()), *(_decoded(part, ranks) for part in parts)])],
+                                          ["ids", "decoded"])
 
-    return F.arrow_udf(run, "binary")(ids)
+    # Not to be run once for each of the fields.
+    return F.arrow_udf(run, "struct<ids: array<int>, decoded: binary>").asNondeterministic()(text)

@@ -30,11 +30,11 @@ def count_tokens(spark: SparkSession, root: str) -> DataFrame:
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = read_table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
+    coded = read_table(spark, root, "documents").select("doc_id", bpe.encode_and_decode(F.col("text"), ranks).alias("c")).select("doc_id", "c.*")
+    return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def rate_documents(spark: SparkSession, root: str) -> DataFrame:
