@@ -21,6 +21,8 @@ windows mostly share one and stay together as a *context*.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -109,18 +111,25 @@ def _file_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             at = (rows.column("part").to_numpy()[owner] << PART_BITS) | (start << COUNT_BITS) | count
             # Copies within the slice need no comparing: they travel under a number of their own.
             order = np.lexsort((at, doc, context))
-            same = context[order]
-            copies = order[1:][same[1:] == same[:-1]]
+            after, before = order[1:], order[:-1]
+            same = context[after] == context[before]
+            again = same & (doc[after] == doc[before]) & (at[after] == at[before])
+            copies = after[same & ~again]
             context[copies] = 0
             anchor[copies] = _mixed((at ^ doc).view(np.uint64)[copies])
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (anchor.view(np.int64), context.view(np.int64), doc, at)],
+            # Rows equal in id and text are one document, so each of its places counts once.
+            kept = np.delete(np.arange(len(at)), after[again])
+            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (anchor.view(np.int64), context.view(np.int64), doc, at)],
                                              ["anchor", "context", "doc", "at"])
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        anchors, docs, places, bodies = [], [], [], []
-        for doc, text, found in zip(*(batch.column(c) for c in ("doc", "text", "found"))):
+        anchors, docs, places, bodies, done = [], [], [], [], set()
+        for doc, part, text, found in zip(*(batch.column(c) for c in ("doc", "part", "text", "found"))):
+            if (doc, part) in done:
+                continue
+            done.add((doc, part))
             data = text.as_py().encode()
             at, anchor = (found.values.field(c).to_numpy() for c in ("at", "anchor"))
             start = (at & ((1 << PART_BITS) - 1)) >> COUNT_BITS
@@ -142,9 +151,16 @@ def _context_batch(anchors: list, docs: list, places: list, bodies: list[bytes])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The sorted contexts of a task in tables of about SHARD_BYTES."""
-    held, size = [], 0
+    """The sorted contexts of a task, each place once, in tables of about SHARD_BYTES."""
+    held, size, last = [], 0, None
     for batch in batches:
+        if not len(batch):
+            continue
+        places = np.column_stack([batch.column(c).to_numpy() for c in ("anchor", "doc", "at")])
+        new = np.append(last is None or (places[0] != last).any(), (places[1:] != places[:-1]).any(axis=1))
+        last = places[-1]
+        if not new.all():
+            batch = batch.filter(pa.array(new))
         for k in range(0, len(batch), 2000):
             part = batch.slice(k, 2000)
             held.append(part)
@@ -196,15 +212,16 @@ def repeated_windows(docs: DataFrame, *, key: str = "doc_id", text: str = "text"
     rows = docs.select(_order_key(key).alias("doc"), _part(text).alias("part"), F.col(text).alias("text")).where(F.length("text") > 0)
     filed = rows.mapInArrow(_file_contexts, "anchor long, context long, doc long, at long")
     anchor = Window.partitionBy("anchor")
+    before = lambda *columns: F.coalesce(reduce(and_, [F.lag(c).over(anchor.orderBy("context", "doc", "at")) == F.col(c) for c in columns]), F.lit(False))
     known = filed.select(
-        "anchor", "doc", "at",
-        ((F.col("context") == 0) | F.coalesce(F.lag("context").over(anchor.orderBy("context", "doc", "at")) == F.col("context"), F.lit(False))).alias("copy"),
+        "anchor", "doc", "at", before("context", "doc", "at").alias("again"),
+        ((F.col("context") == 0) | before("context")).alias("copy"),
         (F.min("context").over(anchor) != F.max("context").over(anchor)).alias("contested"))
-    found = store(known.where("copy or contested"), "contexts")
+    found = store(known.where("not again and (copy or contested)").drop("again"), "contexts")
     part = F.shiftrightunsigned("at", PART_BITS).alias("part")
 
     contested = (found.where("not copy").groupBy("doc", part).agg(F.collect_list(F.struct("at", "anchor")).alias("found")))
-    matched = (rows.join(contested, ["doc", "part"]).select("doc", "text", "found")
+    matched = (rows.join(contested, ["doc", "part"]).select("doc", "part", "text", "found")
                .mapInArrow(_cut_contexts, "anchor long, doc long, at long, body binary")
                .repartition("anchor").sortWithinPartitions("anchor", "doc", "at")
                .mapInArrow(_match_shards, "doc long, at long"))

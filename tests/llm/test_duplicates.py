@@ -104,6 +104,17 @@ def test_repeated_passages_match_brute_force(documents, prose):
     assert 4 not in kept and kept[2] == rows[1][1] and 7 in kept and 14 not in kept
 
 
+def test_repeated_rows_are_one_document(documents, prose):
+    a, b, c = prose(3, seed=4, words=90)
+    rows = [(1, a), (2, b + c[:200]), (2, b + c[:200]), (None, c), (None, c), (3, a[:200] + b[:200]), (3, a[:200] + b[:200])]
+    expected = _removed(dict.fromkeys(rows))
+    for parts in (1, 7):  # equal rows in one task, and in several
+        found = suffix_dedup.remove_repeats(documents(rows).repartition(parts)).select("row.doc_id", "kept", "n_removed", "n_spans").collect()
+        assert len(found) == len(rows)
+        assert all((bytes(r.kept), r.n_removed, r.n_spans) == expected[r.doc_id] for r in found)
+    assert suffix_dedup.keep_first(documents([(1, a), (1, a), (None, c), (None, c)])).count() == 4
+
+
 def test_windows_meet_across_shards(monkeypatch, prose):
     """Contexts of one anchor that fill several shards are still compared with each other."""
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 1)
