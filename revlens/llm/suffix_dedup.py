@@ -37,9 +37,9 @@ WINDOW, ANCHOR = 100, 32
 SHARD_BYTES = 2 << 20  # a shard's arrays take about sixty times as much
 SLICE_BYTES = 1 << 20
 
-# A context's place packed in a long that sorts like it: 20 bits tell texts of one id apart, 36 bits are
-# its first window's start, 7 bits its number of windows.
-PART_BITS, COUNT_BITS = 43, 7
+# A context's place in its text, packed in a long that sorts like it: its first window's start, and in the
+# lowest 7 bits its number of windows.  The text itself is named by its id and, as "part", a hash of it.
+COUNT_BITS = 7
 NO_ID = (1 << 63) - 1
 
 # The anchor's position takes the low bits of its sort key, so a text may have 2 GB.
@@ -97,7 +97,7 @@ def _order_key(key: str) -> Column:
 
 
 def _part(text: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.col(text)), 44)
+    return F.xxhash64(F.col(text))
 
 
 def _file_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,47 +107,48 @@ def _file_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             rows = batch.slice(done, len(part))
             done += len(part)
             owner, start, count, anchor, context = contexts([t.encode() for t in part])
-            doc = rows.column("doc").to_numpy()[owner]
-            at = (rows.column("part").to_numpy()[owner] << PART_BITS) | (start << COUNT_BITS) | count
+            doc, text = (rows.column(c).to_numpy()[owner] for c in ("doc", "part"))
+            at = (start << COUNT_BITS) | count
             # Copies within the slice need no comparing: they travel under a number of their own.
-            order = np.lexsort((at, doc, context))
+            order = np.lexsort((at, text, doc, context))
             after, before = order[1:], order[:-1]
             same = context[after] == context[before]
-            again = same & (doc[after] == doc[before]) & (at[after] == at[before])
+            again = same & (doc[after] == doc[before]) & (text[after] == text[before]) & (at[after] == at[before])
             copies = after[same & ~again]
             context[copies] = 0
-            anchor[copies] = _mixed((at ^ doc).view(np.uint64)[copies])
+            anchor[copies] = _mixed(_mixed((at ^ doc).view(np.uint64)[copies]) ^ text.view(np.uint64)[copies])
             # Rows equal in id and text are one document, so each of its places counts once.
             kept = np.delete(np.arange(len(at)), after[again])
-            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (anchor.view(np.int64), context.view(np.int64), doc, at)],
-                                             ["anchor", "context", "doc", "at"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[kept]) for x in (anchor.view(np.int64), context.view(np.int64), doc, text, at)],
+                                             ["anchor", "context", "doc", "part", "at"])
 
 
 def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        anchors, docs, places, bodies, done = [], [], [], [], set()
+        anchors, docs, parts, places, bodies, done = [], [], [], [], [], set()
         for doc, part, text, found in zip(*(batch.column(c) for c in ("doc", "part", "text", "found"))):
             if (doc, part) in done:
                 continue
             done.add((doc, part))
             data = text.as_py().encode()
             at, anchor = (found.values.field(c).to_numpy() for c in ("at", "anchor"))
-            start = (at & ((1 << PART_BITS) - 1)) >> COUNT_BITS
+            start = at >> COUNT_BITS
             end = start + (at & ((1 << COUNT_BITS) - 1)) + WINDOW - 1
             bodies += [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
             anchors.append(anchor)
             places.append(at)
             docs.append(np.full(len(at), doc.as_py(), np.int64))
+            parts.append(np.full(len(at), part.as_py(), np.int64))
             if len(bodies) > 20_000:
-                yield _context_batch(anchors, docs, places, bodies)
-                anchors, docs, places, bodies = [], [], [], []
+                yield _context_batch(anchors, docs, parts, places, bodies)
+                anchors, docs, parts, places, bodies = [], [], [], [], []
         if bodies:
-            yield _context_batch(anchors, docs, places, bodies)
+            yield _context_batch(anchors, docs, parts, places, bodies)
 
 
-def _context_batch(anchors: list, docs: list, places: list, bodies: list[bytes]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(x)) for x in (anchors, docs, places)), pa.array(bodies, pa.binary())],
-                                      ["anchor", "doc", "at", "body"])
+def _context_batch(anchors: list, docs: list, parts: list, places: list, bodies: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*(pa.array(np.concatenate(x)) for x in (anchors, docs, parts, places)), pa.array(bodies, pa.binary())],
+                                      ["anchor", "doc", "part", "at", "body"])
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -156,7 +157,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         if not len(batch):
             continue
-        places = np.column_stack([batch.column(c).to_numpy() for c in ("anchor", "doc", "at")])
+        places = np.column_stack([batch.column(c).to_numpy() for c in ("anchor", "doc", "part", "at")])
         new = np.append(last is None or (places[0] != last).any(), (places[1:] != places[:-1]).any(axis=1))
         last = places[-1]
         if not new.all():
@@ -176,9 +177,9 @@ def _match_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Runs of windows that start earlier, from contexts sorted by anchor, document and place."""
     open_anchor, seen = None, np.zeros(0, np.uint64)  # sorted hashes of the open anchor's windows in shards before
     for shard in _shards(batches):
-        anchor, doc, at = (shard.column(c).to_numpy() for c in ("anchor", "doc", "at"))
+        anchor, doc, part, at = (shard.column(c).to_numpy() for c in ("anchor", "doc", "part", "at"))
         bodies = shard.column("body").to_pylist()
-        order = np.lexsort((at, doc))  # the text's order is then that of the corpus
+        order = np.lexsort((at, part, doc))  # the text's order is then that of the corpus
         text = np.frombuffer(b"".join([bodies[k] for k in order]), np.uint8)
         count = (at & ((1 << COUNT_BITS) - 1))[order]
         begins = np.cumsum(count + WINDOW - 1) - (count + WINDOW - 1)
@@ -204,34 +205,33 @@ def _match_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             length = np.diff(np.append(np.flatnonzero(new), len(hit)))
             row = order[owner[first]]
             start = at[row] - (at[row] & ((1 << COUNT_BITS) - 1)) + (offset[first] << COUNT_BITS)
-            yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(start | length)], ["doc", "at"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[row]), pa.array(part[row]), pa.array(start | length)], ["doc", "part", "at"])
 
 
 def repeated_windows(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, part, spans): per document with repeats, the packed places of all windows that also start earlier."""
     rows = docs.select(_order_key(key).alias("doc"), _part(text).alias("part"), F.col(text).alias("text")).where(F.length("text") > 0)
-    filed = rows.mapInArrow(_file_contexts, "anchor long, context long, doc long, at long")
+    filed = rows.mapInArrow(_file_contexts, "anchor long, context long, doc long, part long, at long")
     anchor = Window.partitionBy("anchor")
-    before = lambda *columns: F.coalesce(reduce(and_, [F.lag(c).over(anchor.orderBy("context", "doc", "at")) == F.col(c) for c in columns]), F.lit(False))
+    before = lambda *columns: F.coalesce(reduce(and_, [F.lag(c).over(anchor.orderBy("context", "doc", "part", "at")) == F.col(c) for c in columns]), F.lit(False))
     known = filed.select(
-        "anchor", "doc", "at", before("context", "doc", "at").alias("again"),
+        "anchor", "doc", "part", "at", before("context", "doc", "part", "at").alias("again"),
         ((F.col("context") == 0) | before("context")).alias("copy"),
         (F.min("context").over(anchor) != F.max("context").over(anchor)).alias("contested"))
     found = store(known.where("not again and (copy or contested)").drop("again"), "contexts")
-    part = F.shiftrightunsigned("at", PART_BITS).alias("part")
 
-    contested = (found.where("not copy").groupBy("doc", part).agg(F.collect_list(F.struct("at", "anchor")).alias("found")))
+    contested = found.where("not copy").groupBy("doc", "part").agg(F.collect_list(F.struct("at", "anchor")).alias("found"))
     matched = (rows.join(contested, ["doc", "part"]).select("doc", "part", "text", "found")
-               .mapInArrow(_cut_contexts, "anchor long, doc long, at long, body binary")
-               .repartition("anchor").sortWithinPartitions("anchor", "doc", "at")
-               .mapInArrow(_match_shards, "doc long, at long"))
-    return (found.where("copy").select("doc", "at").union(matched)
-            .groupBy("doc", part).agg(F.collect_list("at").alias("spans")))
+               .mapInArrow(_cut_contexts, "anchor long, doc long, part long, at long, body binary")
+               .repartition("anchor").sortWithinPartitions("anchor", "doc", "part", "at")
+               .mapInArrow(_match_shards, "doc long, part long, at long"))
+    return (found.where("copy").select("doc", "part", "at").union(matched)
+            .groupBy("doc", "part").agg(F.collect_list("at").alias("spans")))
 
 
 def _without(data: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
     """The bytes outside of the packed spans, how many are inside, and in how many runs."""
-    spans = np.sort(spans & ((1 << PART_BITS) - 1))
+    spans = np.sort(spans)
     start = spans >> COUNT_BITS
     end = np.maximum.accumulate(start + (spans & ((1 << COUNT_BITS) - 1)) + WINDOW - 1)
     first = np.append(True, start[1:] > end[:-1])

@@ -115,11 +115,22 @@ def test_repeated_rows_are_one_document(documents, prose):
     assert suffix_dedup.keep_first(documents([(1, a), (1, a), (None, c), (None, c)])).count() == 4
 
 
+def test_many_texts_without_a_key_stay_apart(documents, prose):
+    """Among 8,000 different texts, of which every other one ends in a known passage, no other is cut."""
+    passage, *starts = prose(8001, seed=8, words=30)
+    texts = [start + (passage if k % 2 else "") for k, start in enumerate(starts)]
+    found = suffix_dedup.remove_repeats(documents([(1, passage), *((None, t) for t in texts)])).select("row.text", "kept").collect()
+    assert len(found) == 8001
+    for row in found:
+        start, kept = row.text.removesuffix(passage), bytes(row.kept).decode()
+        assert start.startswith(kept) if start and start != row.text else kept == row.text
+
+
 def test_windows_meet_across_shards(monkeypatch, prose):
     """Contexts of one anchor that fill several shards are still compared with each other."""
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 1)
     text = prose(1, words=40)[0].encode()[:150]
     batch = lambda doc: pa.RecordBatch.from_pydict({
-        "anchor": pa.array([5], pa.int64()), "doc": pa.array([doc], pa.int64()), "at": pa.array([51], pa.int64()), "body": [text]})
+        "anchor": pa.array([5], pa.int64()), "doc": pa.array([doc], pa.int64()), "part": pa.array([9], pa.int64()), "at": pa.array([51], pa.int64()), "body": [text]})
     found = [b.to_pydict() for b in suffix_dedup._match_shards(iter([batch(1), batch(2), batch(3)]))]
-    assert found == [{"doc": [2], "at": [51]}, {"doc": [3], "at": [51]}]
+    assert found == [{"doc": [2], "part": [9], "at": [51]}, {"doc": [3], "part": [9], "at": [51]}]
