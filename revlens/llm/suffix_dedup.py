@@ -8,6 +8,11 @@ same one.  Every window is filed under its anchor, the run of ``ANCHOR`` bytes
 in it with the smallest hash: equal windows have equal anchors.  Neighbouring
 windows mostly share one and stay together as a *context*.
 
+Windows of an anchor with very many different surroundings are contexts of their
+own instead, filed under a hash of the whole window, and so spread over the
+tasks.  A sample of the corpus shows these anchors; which ones it finds changes
+the load of the tasks, not the result.
+
 1. Every task cuts its documents into contexts and reports their hashes.  Of
    equal contexts only the earliest can hold first occurrences.
 2. A context whose anchor occurs in no different context has no other match.
@@ -37,6 +42,10 @@ WINDOW, ANCHOR = 100, 32
 SHARD_BYTES = 2 << 20  # a shard's arrays take about sixty times as much
 SLICE_BYTES = 1 << 20
 
+# One in SAMPLE_SHARE pieces of the texts is searched for common anchors: those with COMMON_SAMPLED different
+# contexts in the sample, about 10,000 in all, which fill a shard.
+PIECE_CHARS, SAMPLE_SHARE, COMMON_SAMPLED = 1 << 14, 512, 20
+
 # A context's place in its text, packed in a long that sorts like it: its first window's start, and in the
 # lowest 7 bits its number of windows.  The text itself is named by its id and, as "part", a hash of it.
 COUNT_BITS = 7
@@ -71,8 +80,11 @@ def _smallest(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (size - width)], values[size - width:])
 
 
-def contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Runs of windows with one anchor: (text number, first start, windows, anchor hash, context hash)."""
+def contexts(texts: list[bytes], common: np.ndarray = np.zeros(0, np.uint64)) -> tuple[np.ndarray, ...]:
+    """Runs of windows with one anchor: (text number, first start, windows, anchor hash, context hash).
+
+    Windows of the ``common`` anchors (sorted hashes) come one by one, with the window's hash for the anchor's.
+    """
     sizes = np.array([len(t) for t in texts], np.int64)
     data = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.cumsum(sizes)
@@ -85,11 +97,17 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     starts = np.flatnonzero(np.arange(len(anchors)) + WINDOW <= ends[owner])
     anchor, owner = anchors[starts], owner[starts]
     new = np.append(True, (anchor[1:] != anchor[:-1]) | (owner[1:] != owner[:-1]))[:len(starts)]
+    if len(common):
+        single = np.isin(grams[anchor], common)
+        new |= single
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(starts)))
     start, owner, anchor = starts[first], owner[first], anchor[first]
     whole = run_hashes(data, start, start + count + WINDOW - 1)
-    return owner, start - begins[owner], count, grams[anchor], _mixed(whole + count.astype(np.uint64))
+    filed = grams[anchor]
+    if len(common) and single.any():
+        filed = np.where(single[first], rolling_hash(data, WINDOW)[start], filed)
+    return owner, start - begins[owner], count, filed, _mixed(whole + count.astype(np.uint64))
 
 
 def _order_key(key: str) -> Column:
@@ -100,13 +118,31 @@ def _part(text: str) -> Column:
     return F.xxhash64(F.col(text))
 
 
-def _file_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch.column("text"), SLICE_BYTES):
+            found = contexts([t.encode() for t in part])[3:]
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], ["anchor", "context"])
+
+
+def common_anchors(rows: DataFrame) -> np.ndarray:
+    """Sorted hashes of the anchors that have very many different contexts, by a sample of (doc, part, text)."""
+    pieces = F.sequence(F.lit(0), F.floor(F.length("text") / PIECE_CHARS).cast("int"))
+    drawn = F.filter(pieces, lambda k: F.pmod(F.xxhash64("doc", "part", k), F.lit(SAMPLE_SHARE)) == 0)
+    sample = rows.select("text", F.explode(drawn).alias("piece")).select(
+        F.substring("text", F.col("piece") * PIECE_CHARS + 1, F.lit(PIECE_CHARS)).alias("text"))
+    found = (sample.mapInArrow(_sample_contexts, "anchor long, context long").distinct()
+             .groupBy("anchor").count().where(F.col("count") >= COMMON_SAMPLED).select("anchor").toArrow())
+    return np.sort(found["anchor"].to_numpy().view(np.uint64))
+
+
+def _file_contexts(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for part in slices(batch.column("text"), SLICE_BYTES):
             rows = batch.slice(done, len(part))
             done += len(part)
-            owner, start, count, anchor, context = contexts([t.encode() for t in part])
+            owner, start, count, anchor, context = contexts([t.encode() for t in part], common)
             doc, text = (rows.column(c).to_numpy()[owner] for c in ("doc", "part"))
             at = (start << COUNT_BITS) | count
             # Copies within the slice need no comparing: they travel under a number of their own.
@@ -211,7 +247,8 @@ def _match_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def repeated_windows(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, part, spans): per document with repeats, the packed places of all windows that also start earlier."""
     rows = docs.select(_order_key(key).alias("doc"), _part(text).alias("part"), F.col(text).alias("text")).where(F.length("text") > 0)
-    filed = rows.mapInArrow(_file_contexts, "anchor long, context long, doc long, part long, at long")
+    common = common_anchors(rows)
+    filed = rows.mapInArrow(lambda batches: _file_contexts(batches, common), "anchor long, context long, doc long, part long, at long")
     anchor = Window.partitionBy("anchor")
     before = lambda *columns: F.coalesce(reduce(and_, [F.lag(c).over(anchor.orderBy("context", "doc", "part", "at")) == F.col(c) for c in columns]), F.lit(False))
     known = filed.select(

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from revlens.llm import simhash, suffix_arrays, suffix_dedup
 from revlens.llm.components import connected_components
@@ -126,6 +127,22 @@ def test_many_texts_without_a_key_stay_apart(documents, prose):
         assert start.startswith(kept) if start and start != row.text else kept == row.text
 
 
+def test_common_anchors_are_spread(monkeypatch, documents, prose):
+    """A line in many surroundings is filed window by window, with the same result."""
+    monkeypatch.setattr(suffix_dedup, "SAMPLE_SHARE", 1)
+    line, *texts = prose(61, seed=9, words=40)
+    rows = [*enumerate((t[:150] + line[:80] + t[150:] for t in texts), 1), *_with_repeats(prose)[:1], (90, texts[3][:100] + line[:120]), (91, line)]
+    rows = list({r[0]: r for r in rows}.values())
+    table = documents(rows)
+    common = suffix_dedup.common_anchors(table.select(F.col("doc_id").alias("doc"), F.lit(0).alias("part"), "text"))
+    assert len(common)
+    files = [suffix_dedup.contexts([t.encode() for _, t in rows], c)[3] for c in (common[:0], common)]
+    most = [np.unique(f, return_counts=True)[1].max() for f in files]
+    assert most[0] >= 60 and most[1] < 20
+    found = suffix_dedup.remove_repeats(table).select("row.doc_id", "kept", "n_removed", "n_spans").collect()
+    assert {r.doc_id: (bytes(r.kept), r.n_removed, r.n_spans) for r in found} == _removed(rows)
+
+
 def test_windows_meet_across_shards(monkeypatch, prose):
     """Contexts of one anchor that fill several shards are still compared with each other."""
     monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 1)
