@@ -7,12 +7,13 @@ Objective (C is the inverse regularisation strength, n the number of rows)::
 Intercepts are unpenalised and there are no class weights.  With two labels
 the model has one weight vector, for the later label against the earlier.
 
-The optimiser is limited-memory BFGS (Liu and Nocedal, 1989) with a
+Models of up to ``NEWTON_SIZE`` parameters take Newton steps: a dozen passes
+over the rows, each of which also sums the matrix of second derivatives.
+Larger ones are fitted by limited-memory BFGS (Liu and Nocedal, 1989) with a
 backtracking Armijo line search.  Only model-sized vectors (classes x
 vocabulary) live on the driver.  Each loss/gradient evaluation is one Spark
 job: every partition of the cached feature rows computes its partial sums
-with NumPy inside ``mapInArrow``, and the partials are combined on the
-executors with ``treeAggregate``, so the driver receives a single vector.
+with NumPy inside ``mapInArrow`` and ``sum_partials`` adds them up.
 Before broadcasting the coefficients their size is checked; past
 ``max_broadcast_bytes`` the evaluation runs as two shuffle joins keyed by
 term instead.
@@ -29,13 +30,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.session import checkpoint_dir
+from revlens.session import checkpoint_dir, shuffle_partitions
 
 # Tasks run this module's NumPy kernels even where the package is not installed on the workers.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ITER = 3000
 MAX_BROADCAST_BYTES = 512 * 1024 * 1024
+# Up to this many parameters the matrix of second derivatives is summed and solved (32 MB at most).
+NEWTON_SIZE = 2048
 # Models up to this many parameters keep a longer L-BFGS history (fewer passes).
 LONG_MEMORY_SIZE = 1 << 22
 
@@ -77,22 +80,30 @@ def design_rows(features: DataFrame, labelled: DataFrame, vocab: DataFrame, labe
 
 # Numbers of a summed vector that one task adds up.
 SUM_CHUNK = 1 << 20
+# Partial vectors of at most this many bytes in all go straight to the driver.
+COLLECT_BYTES = 64 << 20
 
 
 def sum_partials(parts: DataFrame, size: int) -> np.ndarray:
     """Sum of one packed float64 vector (column ``g``) per partition.
 
-    The vectors are cut into chunks that are added on the executors, so the
-    driver receives one vector whatever the number of partitions.
+    Small partials are added on the driver, which saves a shuffle.  Larger ones
+    are cut into chunks that are added on the executors, so the driver receives
+    one vector whatever the number of partitions.
     """
+    total = np.zeros(size)
+    rows = parts.rdd
+    if rows.getNumPartitions() * size * 8 <= COLLECT_BYTES:
+        for vector in parts.toArrow().column("g"):
+            total += np.frombuffer(vector.as_buffer(), dtype=np.float64)
+        return total
     chunk = SUM_CHUNK
 
     def cut(row):
         vector = np.frombuffer(row[0], dtype=np.float64)
         return [(k, vector[k:k + chunk]) for k in range(0, len(vector), chunk)]
 
-    total = np.zeros(size)
-    for k, part in parts.rdd.flatMap(cut).reduceByKey(np.add, numPartitions=-(-max(size, 1) // chunk)).collect():
+    for k, part in rows.flatMap(cut).reduceByKey(np.add, numPartitions=-(-max(size, 1) // chunk)).collect():
         total[k:k + len(part)] = part
     return total
 
@@ -172,6 +183,99 @@ def _partial_sums(batches, coef, intercept, binary):
     return loss, grad_w, grad_b
 
 
+def _class_pairs(n_vec: int, binary: bool) -> list[tuple[int, int]]:
+    """Pairs of class vectors whose second derivatives are summed.
+
+    With softmax classes all derivatives of a row add up to zero, so those of the last class follow from the others.
+    """
+    free = n_vec if binary else n_vec - 1
+    return [(a, b) for a in range(free) for b in range(a, free)]
+
+
+def _partial_curvature(batches, coef, intercept, binary):
+    """Loss, gradient and second-derivative sums of one partition; the intercept is a last, constant feature.
+
+    Second derivatives come as one block for each of ``_class_pairs``.
+    """
+    n_vec, n_feat = coef.shape
+    weights = np.hstack([coef, intercept[:, None]])
+    pairs = _class_pairs(n_vec, binary)
+    loss, grad, curve = 0.0, np.zeros_like(weights), np.zeros((len(pairs), n_feat + 1, n_feat + 1))
+    for y, idx, val, rows in _blocks(batches):
+        size = max(1, (1 << 22) // (n_feat + 1))
+        for lo in range(0, len(y), size):
+            here = slice(*np.searchsorted(rows, [lo, lo + size]))
+            x = np.zeros((min(size, len(y) - lo), n_feat + 1))
+            x[rows[here] - lo, idx[here]] = val[here]
+            x[:, -1] = 1.0
+            own = np.arange(len(x)), y[lo:lo + size]
+            z = _full_logits(x @ weights.T, binary)
+            zmax = z.max(axis=1, keepdims=True)
+            log_norm = zmax[:, 0] + np.log(np.exp(z - zmax).sum(axis=1))
+            loss += float(np.sum(log_norm - z[own]))
+            p = np.exp(z - log_norm[:, None])
+            resid = p.copy()
+            resid[own] -= 1.0
+            if binary:
+                p, resid = p[:, 1:], resid[:, 1:]
+            grad += resid.T @ x
+            # Steps are solved anew at every pass, so their matrix may be rounded.
+            x = x.astype(np.float32)
+            for k, (a, b) in enumerate(pairs):
+                curve[k] += x.T @ (x * (p[:, a] * ((a == b) - p[:, b])).astype(np.float32)[:, None])
+    return np.concatenate([[loss], grad.ravel(), curve.ravel()])
+
+
+def _newton(blocks: DataFrame, n_rows: int, n_vec: int, n_feat: int, c: float, binary: bool, max_iter: int, gtol: float):
+    """Minimise the objective by damped Newton steps; returns what ``lbfgs`` does."""
+    sc = blocks.sparkSession.sparkContext
+    size, wide = n_vec * (n_feat + 1), n_feat + 1
+    pairs = _class_pairs(n_vec, binary)
+    penalised = np.append(np.ones(n_feat), 0.0) / (c * n_rows)
+
+    def evaluate(w):
+        shared = sc.broadcast((w[:, :-1], w[:, -1]))
+
+        def partials(batches):
+            found = _partial_curvature(batches, *shared.value, binary)
+            yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()], type=pa.binary())], ["g"])
+
+        total = sum_partials(blocks.mapInArrow(partials, "g binary"), 1 + size + len(pairs) * wide * wide) / n_rows
+        shared.unpersist()
+        hessian = np.zeros((n_vec, wide, n_vec, wide))
+        for (a, b), block in zip(pairs, total[1 + size:].reshape(-1, wide, wide)):
+            hessian[a, :, b, :] = hessian[b, :, a, :] = block
+        if not binary:
+            hessian[:-1, :, -1, :] = -hessian[:-1, :, :-1, :].sum(axis=2)
+            hessian[-1] = -hessian[:-1].sum(axis=0)
+            hessian[:, -1, :, -1] += 1.0  # equal shifts of all intercepts change nothing: keep them out of the step
+        hessian = hessian.reshape(size, size) + np.diag(np.tile(penalised, n_vec))
+        gradient = total[1:1 + size].reshape(n_vec, wide) + penalised * w
+        return total[0] + 0.5 * float(np.sum(penalised * w * w)), gradient, hessian, total[0]
+
+    w = np.zeros((n_vec, wide))
+    f, g, h, loss = evaluate(w)
+    for step in range(1, max_iter + 1):
+        move = -np.linalg.solve(h, g.ravel()).reshape(w.shape)
+        slope = float(np.sum(g * move))
+        if np.max(np.abs(g)) <= gtol or slope >= 0:
+            break
+        length = 1.0
+        while True:
+            found = evaluate(w + length * move)
+            if found[0] <= f + 1e-4 * length * slope + 1e-15 * abs(f) or length < 1e-10:
+                break
+            length /= 2
+        decrease = f - found[0]
+        w, (f, g, h, loss) = w + length * move, found
+        if decrease <= 1e-15 * max(abs(f), 1.0) and np.max(np.abs(g)) <= 1e-6:
+            break
+    else:
+        raise RuntimeError(f"the fit still improves after {max_iter} steps")
+    flat = lambda m: np.concatenate([m[:, :-1].ravel(), m[:, -1]])
+    return flat(w), f, flat(g), loss, step
+
+
 def _term_vectors(coef: np.ndarray) -> pa.Table:
     """``term_index, w``: one row per term with its weight in every class vector (model-sized, via Arrow)."""
     n_vec, n_feat = coef.shape
@@ -207,9 +311,6 @@ class _Evaluator:
             packed = np.concatenate([[loss], gw.ravel(), gb]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array([packed.tobytes()], type=pa.binary())], ["g"])
 
-        def add(a, b):
-            return a + b
-
         total = sum_partials(self.blocks.mapInArrow(partials, "g binary"), size)
         shared.unpersist()
         return total[0], total[1:1 + self.n_vec * self.n_feat].reshape(self.n_vec, self.n_feat), total[-self.n_vec:]
@@ -315,18 +416,23 @@ def lbfgs(fun, x0, max_iter=MAX_ITER, memory=10, gtol=1e-10, ftol=1e-14):
 
 
 def fit(rows: DataFrame, labels: list[str], n_features: int, c: float = 1.0, max_iter: int = MAX_ITER,
-        max_broadcast_bytes: int = MAX_BROADCAST_BYTES, gtol: float = 1e-10) -> FitResult:
+        max_broadcast_bytes: int = MAX_BROADCAST_BYTES, gtol: float = 1e-10,
+        newton_size: int = NEWTON_SIZE) -> FitResult:
     """Fit on design rows (see ``design_rows``); the rows are checkpointed once and cached."""
     checkpoint_dir(rows.sparkSession)
-    cached = rows.checkpoint(eager=True).persist()
-    n_rows = cached.count()
     binary = len(labels) == 2
     n_vec = 1 if binary else len(labels)
+    newton = n_vec * (n_features + 1) <= min(newton_size, max_broadcast_bytes // 8)
+    if newton:
+        rows = rows.repartition(shuffle_partitions(rows.sparkSession))  # a pass is mostly arithmetic: use every core
+    cached = rows.checkpoint(eager=True).persist()
+    n_rows = cached.count()
     evaluator = _Evaluator(cached, n_rows, n_vec, n_features, c, binary, max_broadcast_bytes)
     x0 = np.zeros(n_vec * (n_features + 1))
     # The driver keeps 2 * memory vectors of the model's size.
     memory = 30 if x0.size <= LONG_MEMORY_SIZE else 10
-    x, f, g, loss, iterations = lbfgs(evaluator, x0, max_iter=max_iter, gtol=gtol, memory=memory)
+    x, f, g, loss, iterations = (_newton(evaluator.blocks, n_rows, n_vec, n_features, c, binary, max_iter, gtol) if newton
+                                 else lbfgs(evaluator, x0, max_iter=max_iter, gtol=gtol, memory=memory))
     cached.unpersist()
     if evaluator.blocks is not None:
         evaluator.blocks.unpersist()

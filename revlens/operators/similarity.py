@@ -136,15 +136,18 @@ def _rank_row(scores: np.ndarray, cand_order: np.ndarray, k: int) -> np.ndarray:
 
 
 def _local_top_k(q_ids, q_mat, q_null, c_ids, c_mat, c_null, c_order, k):
+    """Best ``k`` candidates of every query row; ``c_ids`` is sorted."""
     out_p, out_o, out_c, out_r = [], [], [], []
+    own = np.minimum(np.searchsorted(c_ids, q_ids), max(len(c_ids) - 1, 0))  # each product's own column, if it has one
     chunk = max(1, _SCORE_BLOCK // max(len(c_ids), 1))
     for lo in range(0, len(q_ids), chunk):
         hi = min(lo + chunk, len(q_ids))
         s = q_mat[lo:hi] @ c_mat.T
         s[q_null[lo:hi], :] = np.nan
         s[:, c_null] = np.nan
-        same = q_ids[lo:hi, None] == c_ids[None, :]
-        s[same] = -np.inf
+        at = own[lo:hi]
+        same = np.flatnonzero(c_ids[at] == q_ids[lo:hi])
+        s[same, at[same]] = -np.inf
         for i in range(hi - lo):
             picks = _rank_row(s[i], c_order, k)
             out_p.extend([q_ids[lo + i]] * len(picks))

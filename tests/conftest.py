@@ -12,12 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir(scale: str) -> str:
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(base, scale)
+from helpers import data_dir
 
 
 REPO_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))

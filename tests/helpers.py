@@ -7,11 +7,19 @@ import os
 from collections import Counter
 
 import duckdb
+import pytest
 
 INPUT_TABLES = ("review_records", "category_lines", "classify_requests", "recommend_requests",
                 "model_versions", "stop_words")
 
 
+def data_dir(scale: str) -> str:
+    base = os.environ.get("TEST_DATA_DIR")
+    if not base:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(base, scale)
+
+
 def duck(root: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
