@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import bpe, decontamination, license_scan, quality_classifier, quality_rules, sharding, simhash, suffix_dedup, token_counts, warc
+from revlens.llm import (bpe, decontamination, license_scan, merkle, quality_classifier, quality_rules, sharding, simhash, spelling,
+                         suffix_dedup, token_counts, warc)
 from revlens.llm.storage import work_folder
 from revlens.sources.tables import read_table
 
@@ -88,3 +89,21 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
 def find_license_notices(spark: SparkSession, root: str) -> DataFrame:
     """Every licence notice in the documents with its family."""
     return license_scan.scan(read_table(spark, root, "documents"))
+
+
+def verify_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle manifest of the documents, and whether it notices line breaks that get lost in half of them."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    docs = read_table(spark, root, "documents").select(*columns, merkle.leaf(*[F.col(c) for c in columns[:-1]], text).alias("found"))
+    filed = merkle.manifest(docs, columns, key="doc_id", group="source", keep=("found",))
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    return filed.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+                        merkle.folded(F.col("found"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def group_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """Every repeated longer word of the documents with its neighbours and its usual spelling, one word in 31 misspelt on purpose."""
+    return spelling.variants(spelling.word_counts(read_table(spark, root, "documents"), typo_rate=31))
