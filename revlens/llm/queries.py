@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import (bpe, decontamination, license_scan, merkle, quality_classifier, quality_rules, sharding, simhash, spelling,
+from revlens.llm import (bpe, chosen_path, decontamination, license_scan, merkle, quality_classifier, quality_rules, sharding, simhash, spelling,
                          suffix_dedup, token_counts, warc)
 from revlens.llm.storage import work_folder
 from revlens.sources.tables import read_table
@@ -107,3 +107,9 @@ def verify_documents(spark: SparkSession, root: str) -> DataFrame:
 def group_spellings(spark: SparkSession, root: str) -> DataFrame:
     """Every repeated longer word of the documents with its neighbours and its usual spelling, one word in 31 misspelt on purpose."""
     return spelling.variants(spelling.word_counts(read_table(spark, root, "documents"), typo_rate=31))
+
+
+def link_similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Component of every document under links between texts that share four fifths of their shingles."""
+    found = chosen_path.near_duplicates(read_table(spark, root, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
