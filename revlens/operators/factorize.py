@@ -10,7 +10,7 @@ Three ways, one result:
 * **Gram** (the smaller side has at most ``GRAM_LIMIT`` entries): every
   partition of the cells, grouped by the larger side's index, adds its block
   of ``X X^T`` (or ``X^T X``) with NumPy inside ``mapInArrow``; partial
-  matrices are combined by ``treeAggregate`` and the small symmetric
+  matrices are added up and the small symmetric
   eigenproblem is solved on the driver.  Exact to rounding.
 * **Block Krylov** iteration with Rayleigh-Ritz (Musco and Musco, 2015) for
   larger matrices: the exact path at scale, converging in a few dozen
@@ -49,6 +49,9 @@ OVERSAMPLE = 10
 RANDOMIZED_STEPS = 7
 MAX_STEPS = 1000
 RITZ_TOL = 1e-14
+# Most vectors that the Krylov basis holds at a time.
+MAX_BASIS = 120
+
 
 class NotConverged(RuntimeError):
     """A solver reached its last step before its result settled."""
@@ -296,7 +299,7 @@ def _minus_projection(df: DataFrame, key: str, basis: list[str], cols: list[str]
 
 def krylov_factorization(cells: DataFrame, users: DataFrame, n_products: int, n_users: int,
                          rank: int = RANK, block: int = OVERSAMPLE + RANK, seed: int = 0,
-                         tol: float = RITZ_TOL, max_blocks: int = 60) -> Factorization:
+                         tol: float = RITZ_TOL, max_blocks: int = MAX_STEPS, max_basis: int = MAX_BASIS) -> Factorization:
     """Exact truncated SVD by block Krylov iteration with Rayleigh-Ritz (Musco and Musco, 2015).
 
     The basis ``K`` over users grows by one block per step (``X^T X`` applied
@@ -305,6 +308,11 @@ def krylov_factorization(cells: DataFrame, users: DataFrame, n_products: int, n_
     ``X`` restricted to ``span(K)`` come from the small matrix ``Y^T Y``, and
     converge far faster than plain subspace iteration on flat spectra.  Both
     tall blocks stay distributed; only ``m x m`` matrices reach the driver.
+
+    The basis never holds more than ``max_basis`` vectors.  Where the next block
+    would not fit, the basis is first turned into the leading approximations of
+    singular vectors and cut to those (a thick restart, Wu and Simon, 2000).
+    The next block then continues the same Krylov space.
     """
     checkpoint_dir(cells.sparkSession)
     k = min(rank, n_products, n_users)
@@ -316,14 +324,14 @@ def krylov_factorization(cells: DataFrame, users: DataFrame, n_products: int, n_
     newest = kcols
     y = _multiply(cells, basis, "user_idx", "product_idx", kcols, "y").checkpoint(eager=True)
     ycols = [f"y{j}" for j in range(width)]
-    previous = None
+    previous, restarted = None, False
     steps = 0
     while True:
         values = _largest(np.linalg.eigvalsh(_block_gram(y, ycols)), k)
         settled = previous is not None and np.all(np.abs(values - previous) <= tol * max(values[0], 1e-300))
         # Blocks after the first lie in X's row space: once they cover the product side (or the
         # basis covers every user) the Krylov space holds all singular triplets.
-        complete = len(kcols) >= n_users or len(kcols) - b >= n_products
+        complete = not restarted and (len(kcols) >= n_users or len(kcols) - b >= n_products)
         if settled or complete:
             break
         if steps >= max_blocks:
@@ -343,6 +351,12 @@ def krylov_factorization(cells: DataFrame, users: DataFrame, n_products: int, n_
         grown, added = _orthonormalize(joined, "user_idx", zcols, "n")
         if added == 0:
             break
+        if len(kcols) + added > max_basis:
+            kept = min(k + b, max_basis - added)
+            turn = _leading(_block_gram(y, ycols), kept)[1]
+            basis, y = _combine(basis, "user_idx", kcols, turn, "k"), _combine(y, "product_idx", ycols, turn, "y")
+            kcols, ycols = [f"k{j}" for j in range(kept)], [f"y{j}" for j in range(kept)]
+            restarted = True
         offset = len(kcols)
         new_cols = [f"k{offset + j}" for j in range(added)]
         fresh = grown.select("user_idx", *[F.col(f"n{j}").alias(c) for j, c in enumerate(new_cols)])
@@ -366,6 +380,8 @@ def fix_signs(factors: DataFrame, ids: DataFrame, rank: int) -> DataFrame:
     ``product_id``.  Returns ``product_id, factors``.
     """
     named = factors.join(ids, "product_idx")
+    if rank == 0:
+        return named.select("product_id", "factors")
     picks = named.agg(*[F.min(F.struct((-F.abs(F.col("factors")[j])).alias("m"), F.col("product_id").alias("id"),
                                       F.signum(F.col("factors")[j]).alias("s"))).alias(f"c{j}")
                         for j in range(rank)]).first()
@@ -376,7 +392,13 @@ def fix_signs(factors: DataFrame, ids: DataFrame, rank: int) -> DataFrame:
 
 def factorize(cells: DataFrame, users: DataFrame, n_products: int, n_users: int, rank: int = RANK,
               gram_limit: int = GRAM_LIMIT) -> Factorization:
-    """The exact truncated SVD: the Gram way when small enough, else iteration to convergence."""
+    """The exact truncated SVD: the Gram way when small enough, else iteration to convergence.
+
+    A matrix without rows or columns has no singular values and no factors.
+    """
+    if min(n_products, n_users) == 0:
+        empty = cells.sparkSession.createDataFrame([], "product_idx bigint, factors array<double>")
+        return Factorization(np.zeros(0), empty, 0)
     if min(n_products, n_users) <= gram_limit:
         return gram_factorization(cells, n_products, n_users, rank)
     return krylov_factorization(cells, users, n_products, n_users, rank=rank)

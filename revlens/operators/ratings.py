@@ -13,7 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from revlens.functions.folds import in_fold
 from revlens.operators.ordering import global_positions
 
 MIN_USER_ROWS = 5
@@ -68,6 +70,20 @@ def active_ratings(clean: DataFrame, min_user_rows: int = MIN_USER_ROWS,
     return project_ratings(supported_rows(clean, min_user_rows, min_product_rows))
 
 
+def supported_ratings(rows: DataFrame, user: str, product: str, score: str, min_user_rows: int = MIN_USER_ROWS,
+                      min_product_rows: int = MIN_PRODUCT_ROWS) -> DataFrame:
+    """``user_id, product_id, score`` of any ratings table, after both support filters.
+
+    Ids keep their types.  Rows without a user are dropped first, those without
+    a product once they have counted for their user.  Scores that are null or
+    not finite count as rows, but have no value.
+    """
+    value = F.col(score).cast("double")
+    known = rows.select(F.col(user).alias("user_id"), F.col(product).alias("product_id"),
+                        F.when(F.abs(value) < float("inf"), value).alias("score")).where(F.col("user_id").isNotNull())
+    return keep_popular_products(keep_active_users(known, min_user_rows).where(F.col("product_id").isNotNull()), min_product_rows)
+
+
 def mean_ratings(ratings: DataFrame) -> DataFrame:
     """``product_id, user_id, rating, n_rows``: mean of non-null scores per pair."""
     return ratings.groupBy("product_id", "user_id").agg(
@@ -87,12 +103,27 @@ def dense_index(ratings: DataFrame) -> DataFrame:
                     .select("kind", "id", (F.col("position") - F.col("_first")).alias("idx")))
 
 
+def plain_id(index: DataFrame, name: str):
+    """The id column of an index under the name ``product_id`` or ``user_id``, in its own type."""
+    mixed = isinstance(index.schema["id"].dataType, StructType)
+    return (F.col("id")[name] if mixed else F.col("id")).alias(name)
+
+
+def typed_index(ratings: DataFrame) -> DataFrame:
+    """``dense_index`` for ids of any types: where products and users differ in type, ids are structs with a field for each."""
+    if ratings.schema["product_id"].dataType == ratings.schema["user_id"].dataType:
+        return dense_index(ratings)
+    null = lambda c: F.lit(None).cast(ratings.schema[c].dataType).alias(c)
+    both = ratings.select(F.struct("product_id", null("user_id")).alias("product_id"), F.struct(null("product_id"), "user_id").alias("user_id"))
+    return dense_index(both)
+
+
 def matrix_cells(means: DataFrame, index: DataFrame) -> DataFrame:
     """Sparse product x user matrix in long form; an all-null pair is a stored 0.0."""
     products = index.where(F.col("kind") == "product").select(
-        F.col("id").alias("product_id"), F.col("idx").alias("product_idx"))
+        plain_id(index, "product_id"), F.col("idx").alias("product_idx"))
     users = index.where(F.col("kind") == "user").select(
-        F.col("id").alias("user_id"), F.col("idx").alias("user_idx"))
+        plain_id(index, "user_id"), F.col("idx").alias("user_idx"))
     return (means.join(products, "product_id").join(users, "user_id")
                  .select("product_idx", "user_idx", "product_id", "user_id",
                          F.coalesce(F.col("rating"), F.lit(0.0)).alias("rating")))
@@ -145,3 +176,8 @@ def pivot_ratings(ratings: DataFrame, products: list[str]) -> DataFrame:
     """
     wide = ratings.groupBy("user_id").pivot("product_id", list(products)).avg("score")
     return fill_unrated(wide, 0.0, list(products))
+
+
+def hidden_pairs(seed: int, share: int = 5):
+    """Whether a (user, product) pair belongs to the hidden one in ``share``, by a hash of both ids and the seed."""
+    return in_fold(F.concat_ws(":", F.col("user_id").cast("string"), F.col("product_id").cast("string")), seed, share) == 0

@@ -83,7 +83,12 @@ def all_pairs(factors: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
 
     return (queries.groupBy("block", "peer")
                    .cogroup(candidates.groupBy("block", "peer"))
-                   .applyInPandas(pairs, "product_id string, other_id string, corr double"))
+                   .applyInPandas(pairs, _pair_schema(unit)))
+
+
+def _pair_schema(unit: DataFrame) -> str:
+    kind = unit.schema["product_id"].dataType.simpleString()
+    return f"product_id {kind}, other_id {kind}, corr double"
 
 
 def _blocked(unit: DataFrame, block_rows: int) -> DataFrame:
@@ -175,6 +180,8 @@ def _top_k_broadcast(unit: DataFrame, k: int) -> DataFrame:
     table = unit.orderBy("product_id").toArrow()
     c_ids = table.column("product_id").to_numpy(zero_copy_only=False).astype(object)
     c_mat, c_null = _arrow_matrix(table.column("unit").combine_chunks())
+    id_type = table.schema.field("product_id").type
+    kind = unit.schema["product_id"].dataType.simpleString()
     shared = spark.sparkContext.broadcast((c_ids, c_mat, c_null))
 
     def score(batches):
@@ -187,10 +194,10 @@ def _top_k_broadcast(unit: DataFrame, k: int) -> DataFrame:
             q_mat, q_null = _matrix(q["unit"])
             p, o, c, r = _local_top_k(q["product_id"].to_numpy(dtype=object), q_mat, q_null, ids, mat, null, order, k)
             yield pa.RecordBatch.from_pydict({"product_id": p, "rank": r, "other_id": o, "corr": c},
-                                             schema=pa.schema([("product_id", pa.string()), ("rank", pa.int32()),
-                                                               ("other_id", pa.string()), ("corr", pa.float64())]))
+                                             schema=pa.schema([("product_id", id_type), ("rank", pa.int32()),
+                                                               ("other_id", id_type), ("corr", pa.float64())]))
 
-    return unit.mapInArrow(score, "product_id string, rank int, other_id string, corr double")
+    return unit.mapInArrow(score, f"product_id {kind}, rank int, other_id {kind}, corr double")
 
 
 def _top_k_blocked(unit: DataFrame, k: int, block_rows: int) -> DataFrame:
@@ -214,7 +221,7 @@ def _top_k_blocked(unit: DataFrame, k: int, block_rows: int) -> DataFrame:
         return pd.DataFrame({"product_id": p, "other_id": o, "corr": pd.array(corr, dtype="Float64")})
 
     partial = (queries.groupBy("block", "peer").cogroup(candidates.groupBy("block", "peer"))
-                      .applyInPandas(local, "product_id string, other_id string, corr double"))
+                      .applyInPandas(local, _pair_schema(unit)))
     best = Window.partitionBy("product_id").orderBy(
         F.desc_nulls_last(F.round("corr", TIE_DECIMALS)), F.asc("other_id"))
     return (partial.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
@@ -226,3 +233,21 @@ def neighbour_lists(top: DataFrame) -> DataFrame:
     return top.groupBy("product_id").agg(
         F.transform(F.sort_array(F.collect_list(F.struct("rank", "other_id"))), lambda s: s["other_id"])
         .alias("recommendations"))
+
+
+def recommend_for_users(own: DataFrame, top: DataFrame, k: int = K) -> DataFrame:
+    """``user_id, rank, product_id, corr``: the products most similar to any that a user has, without those.
+
+    ``own`` holds ``user_id, product_id`` rows, ``top`` the neighbours of each
+    product.  A product listed for several of a user's own counts with its
+    best correlation.  Candidates are grouped by user and product, and every
+    task passes on its best ``k`` per user only, so a user with very many
+    products is spread over the tasks.
+    """
+    own = own.select("user_id", "product_id").distinct()
+    listed = own.join(top.select("product_id", F.col("other_id").alias("other"), "corr"), "product_id").select(
+        "user_id", F.col("other").alias("product_id"), "corr")
+    candidates = listed.groupBy("user_id", "product_id").agg(F.max("corr").alias("corr")).join(own, ["user_id", "product_id"], "left_anti")
+    best = Window.partitionBy("user_id").orderBy(F.desc_nulls_last(F.round("corr", TIE_DECIMALS)), F.asc("product_id"))
+    return (candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("user_id", F.col("rank").cast("int"), "product_id", "corr"))

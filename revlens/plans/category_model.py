@@ -12,10 +12,14 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from revlens.functions.folds import in_fold
+from revlens.functions.labels import normalize_label
 from revlens.operators import classifier, metrics, scoring
 from revlens.operators import textfeatures as tf
 from revlens.operators.ordering import global_positions
-from revlens.plans.reviews import load_reviews
+from revlens.operators.serving import classify_texts
+from revlens.plans.reviews import attach_categories, load_categories, load_reviews, parse_reviews
+from revlens.session import checkpoint_dir
 from revlens.sources import tables
 
 # Stable numbering of the training texts: a total order over the nine columns.
@@ -32,12 +36,19 @@ def labelled_texts_of(clean: DataFrame) -> DataFrame:
 
 
 class CategoryCorpus:
-    """Training data and features of the category classifier for one input folder."""
+    """Training data and features of a text classifier.
 
-    def __init__(self, spark: SparkSession, root: str, clean: DataFrame | None = None):
+    The texts are the clean reviews of a folder of input tables or of a given
+    clean table, unless ``labelled`` (``doc_id, text, label``) names others.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, clean: DataFrame | None = None, labelled: DataFrame | None = None,
+                 stop_words: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self._clean = clean
+        self._labelled = labelled
+        self._stop_words = stop_words
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -46,7 +57,7 @@ class CategoryCorpus:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return labelled_texts_of(self.clean).persist()
+        return (labelled_texts_of(self.clean) if self._labelled is None else self._labelled).persist()
 
     @cached_property
     def n_docs(self) -> int:
@@ -59,7 +70,7 @@ class CategoryCorpus:
 
     @cached_property
     def stop_words(self) -> DataFrame:
-        return tables.stop_words(self.spark, self.root)
+        return tables.stop_words(self.spark, self.root) if self._stop_words is None else self._stop_words
 
     @cached_property
     def tokens(self) -> DataFrame:
@@ -91,6 +102,8 @@ class CategoryCorpus:
 
     @cached_property
     def fit(self) -> classifier.FitResult:
+        if not self.labels:
+            raise ValueError("there are no labelled texts to train on")
         rows = classifier.design_rows(self.tfidf, self.labelled, self.vocabulary, self.labels)
         return classifier.fit(rows, self.labels, self.vocabulary_size, c=C)
 
@@ -114,6 +127,18 @@ class CategoryCorpus:
                              "probabilities").persist()
 
 
+def train_text_classifier(table: DataFrame, text_col: str, label_col: str, stop_words: DataFrame) -> scoring.CategoryModel:
+    """A classifier of any table's texts, given its text and label columns.
+
+    Every row counts once.  Rows without a text or a label are left out.
+    """
+    checkpoint_dir(table.sparkSession)
+    rows = table.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).dropna()
+    # Row numbers have to stay the same whenever the rows are read.
+    numbered = rows.withColumn("doc_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return CategoryCorpus(table.sparkSession, labelled=numbered, stop_words=stop_words).model
+
+
 def coefficient_table(spark: SparkSession, coef: np.ndarray) -> DataFrame:
     """``term_index, coef array<double>`` from a (vectors x terms) matrix: model-sized, via Arrow."""
     import pyarrow as pa
@@ -232,3 +257,39 @@ REPORT_COLUMNS = ["n_docs", "n_classes", "vocabulary_size", "accuracy", "precisi
 def train_category_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the classifier on the clean reviews and report its training metrics."""
     return training_report(CategoryCorpus(spark, root))
+
+
+HOLDOUT_SEED = 42
+
+
+def classifier_holdout_accuracy(spark: SparkSession, root: str, seed: int = HOLDOUT_SEED) -> DataFrame:
+    """Accuracy and log loss of the classifier on a fifth of the texts, which its training never sees.
+
+    Equal texts fall on the same side.  Both measures are null when either side is empty.
+    """
+    texts = CategoryCorpus(spark, root).labelled.withColumn("held_out", F.coalesce(in_fold(F.col("text"), seed) == 0, F.lit(False)))
+    sizes = texts.agg(F.count_if(~F.col("held_out")).alias("n_train"), F.count_if("held_out").alias("n_holdout"))
+    unknown = F.lit(None).cast("double")
+    if 0 in sizes.first():
+        return sizes.withColumn("accuracy", unknown).withColumn("log_loss", unknown)
+    n_train = sizes.first()["n_train"]
+    stop_words = tables.stop_words(spark, root)
+    training = CategoryCorpus(spark, labelled=texts.where("not held_out").drop("held_out"), stop_words=stop_words)
+    tested = texts.where("held_out")
+    scores = classify_texts(tested, training.model, stop_words, ("doc_id", "label"))
+    place = F.array_position(F.array(*[F.lit(label) for label in training.labels]), F.col("label")).cast("int")
+    own = F.when(place > 0, F.element_at("probabilities", F.greatest(place, F.lit(1)))).otherwise(0.0)
+    clipped = F.least(F.greatest(own, F.lit(metrics.EPS)), F.lit(1.0 - metrics.EPS))
+    return scores.agg(F.lit(n_train).cast("bigint").alias("n_train"), F.count("*").alias("n_holdout"),
+                      F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"), F.avg(-F.log(clipped)).alias("log_loss"))
+
+
+def categorize_unlisted_products(spark: SparkSession, root: str) -> DataFrame:
+    """A proposed top-level category for every reviewed product that the category file lacks, learnt from the titles of the others."""
+    stop_words = tables.stop_words(spark, root)
+    listed = attach_categories(spark, root).select("product_id", "title", normalize_label(F.col("cat1")).alias("label")).distinct()
+    model = train_text_classifier(listed, "title", "label", stop_words)
+    unlisted = (parse_reviews(spark, root).select("product_id", "title").distinct()
+                .join(load_categories(spark, root).select("product_id"), "product_id", "left_anti"))
+    scores = classify_texts(unlisted, model, stop_words, ("product_id", "title"), text_col="title")
+    return scores.select("product_id", "title", "prediction", F.array_max("probabilities").alias("probability"))

@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import serving as sv
-from revlens.operators.parse import malformed_records
+from revlens.operators.categories import load_categories
+from revlens.operators.clean import clean_reviews
+from revlens.operators.parse import malformed_records, parse_reviews
+from revlens.operators.ratings import matrix_summary, mean_ratings
 from revlens.operators.scoring import CategoryModel
 from revlens.plans.category_model import REPORT_COLUMNS, CategoryCorpus, coefficient_rows, training_report
-from revlens.plans.recommender import RecommenderData
+from revlens.plans.recommender import RecommenderData, recommend_for_users
 from revlens.plans.reviews import load_reviews
 from revlens.sources import model_store, registry, tables, versions
+from revlens.sources.dumps import scan_lines, scan_records
 
 RECOMMENDER = "item-recommender"
 CATEGORY_MODEL = "category-model"
@@ -115,6 +119,51 @@ def category_model_train_job(spark: SparkSession, root: str, store: str, run_id:
     return category_report(spark, store, run_id).select(*REPORT_COLUMNS, "run_id", *model_store.TAGS)
 
 
+def clean_dump_files(spark: SparkSession, review_paths: list[str] | str, category_path: str, store: str, run_id: str) -> DataFrame:
+    """Read plain or gzip review dumps and the category file into the clean review table; returns it as stored.
+
+    Records that the parser rejects go to the run's quarantine with their dump and place in it.
+    """
+    records = scan_records(spark, review_paths).persist()
+    place = ("dump", "ordinal")
+    versions.write_version(malformed_records(records, body_col="record", keep=place), f"{store.rstrip('/')}/quarantine/run_id={run_id}")
+    lines = scan_lines(spark, category_path).withColumnRenamed("position", "line_no")
+    reviews = parse_reviews(records, body_col="record", keep=place).drop(*place)
+    path = versions.write_version(clean_reviews(reviews, load_categories(lines)), f"{store.rstrip('/')}/clean_reviews")
+    records.unpersist()
+    return spark.read.parquet(path)
+
+
+def train_from_dump_files(spark: SparkSession, review_paths: list[str] | str, category_path: str, stop_words: DataFrame, store: str,
+                          run_id: str, git_sha: str | None = None, job_id: str | None = None, job_run_id: str | None = None) -> DataFrame:
+    """The whole training run from raw files: one clean table, both models saved and registered, and a report on them.
+
+    Returns ``model_name, metric, value``: sizes and training metrics of the
+    classifier, and the size and singular values of the rating matrix.
+    """
+    tags = _tags(git_sha, job_id, job_run_id)
+    clean = clean_dump_files(spark, review_paths, category_path, store, run_id)
+    corpus = CategoryCorpus(spark, clean=clean, stop_words=stop_words)
+    save_category_model(corpus, store, run_id, tags)
+    registry.register(spark, store, CATEGORY_MODEL, run_id, tags)
+    recommender = RecommenderData(spark, clean=clean)
+    model_store.save_model(recommender.model, models_root(store), RECOMMENDER, run_id, tags)
+    registry.register(spark, store, RECOMMENDER, run_id, tags)
+    trained = category_report(spark, store, run_id).first()
+    sizes = matrix_summary(mean_ratings(recommender.ratings)).first()
+    report = [(CATEGORY_MODEL, metric, trained[metric]) for metric in REPORT_COLUMNS]
+    report += [(RECOMMENDER, metric, sizes[metric]) for metric in ("n_rows", "n_users", "n_products", "n_cells")]
+    report += [(RECOMMENDER, f"sigma_{k}", sigma) for k, sigma in enumerate(recommender.factorization.singular_values, 1)]
+    return spark.createDataFrame([(model, metric, None if value is None else float(value)) for model, metric, value in report],
+                                 "model_name string, metric string, value double")
+
+
+def user_recommendations_job(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """The nightly recommendations of every active reviewer, written as a new version of their table and read back."""
+    path = versions.write_version(recommend_for_users(spark, root), f"{store.rstrip('/')}/user_recommendations")
+    return spark.read.parquet(path)
+
+
 def _deployed(spark: SparkSession, store: str, model_name: str, job_run_id: str, load):
     """The model that ``load`` reads for the job run's version, which is promoted only once it is loaded."""
     version = registry.lookup_version(registry.current(spark, store), model_name, job_run_id)
