@@ -77,14 +77,18 @@ def word_counts(docs: DataFrame, *, key: str = "doc_id", text: str = "text", typ
 
 
 def _trie(words: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The words in both directions with the length of their first half, and the edges."""
+    """The words in both directions with the length of their first half, and the edges.
+
+    An edge also tells which letters follow its child (``.`` where a word ends),
+    so an edited state goes on only where the rest of its word does.
+    """
     ways = words.select(F.explode(F.array(F.concat(F.lit(">"), "word"), F.concat(F.lit("<"), F.reverse("word")))).alias("text"))
     ways = ways.withColumn("half", F.floor(F.length("text") / 2 - 0.5).cast("int"))  # the text has a mark in front
     prefix = lambda n: F.substring(F.col("text"), F.lit(1), n)
     edges = ways.select("text", F.explode(F.sequence(F.lit(1), F.length("text") - 1)).alias("n")).select(
         prefix(F.col("n")).alias("node"), F.substring(F.col("text"), F.col("n") + 1, F.lit(1)).alias("letter"),
-        (F.col("n") + 1 == F.length("text")).alias("ends"))
-    return ways, edges.groupBy("node", "letter").agg(F.max("ends").alias("ends"))
+        F.substring(F.concat("text", F.lit(".")), F.col("n") + 2, F.lit(1)).alias("next"))
+    return ways, edges.groupBy("node", "letter").agg(F.array_join(F.collect_set("next"), "").alias("follow"))
 
 
 def _trie_neighbours(words: DataFrame) -> DataFrame:
@@ -93,20 +97,25 @@ def _trie_neighbours(words: DataFrame) -> DataFrame:
     edges = store(edges, "trie-edges")
     states = ways.select("text", (F.col("half") + 1).alias("at"), F.lit(False).alias("edited"),
                          F.substring(F.col("text"), F.lit(1), F.col("half") + 1).alias("node"))
-    due = F.substring(F.col("text"), F.col("at") + 1, F.lit(1))  # empty at the end of the word
+    letter_at = lambda k: F.substring(F.concat("text", F.lit(".")), F.col("at") + k, F.lit(1))
+    due = letter_at(1)
     move = lambda by, edited: F.struct((F.col("at") + by).alias("at"), F.lit(edited).alias("edited"))
     read = F.struct((F.col("at") + 1).alias("at"), "edited")
-    moves = (F.when(F.col("letter") == due, F.array(read)).when(F.col("edited"), F.array().cast("array<struct<at: int, edited: boolean>>"))
-             .when(due == "", F.array(move(0, True))).otherwise(F.array(move(1, True), move(0, True))))
+    none = F.array().cast("array<struct<at: int, edited: boolean>>")
+    followed = lambda k: F.contains("follow", letter_at(k))
+    replaced = F.when((due != ".") & followed(2), F.array(move(1, True))).otherwise(none)
+    added = F.when(followed(1), F.array(move(0, True))).otherwise(none)
+    moves = (F.when(F.col("letter") == due, F.when(~F.col("edited") | followed(2), F.array(read)).otherwise(none))
+             .when(F.col("edited"), none).otherwise(F.concat(replaced, added)))
     found = []
     while True:
-        met = states.join(edges, "node").select("text", F.concat("node", "letter").alias("node"), "ends", F.explode(moves).alias("move"))
-        states = store(met.select("text", "move.*", "node", "ends"), "trie-states")
+        met = states.join(edges, "node").select("text", F.concat("node", "letter").alias("node"), "follow", F.explode(moves).alias("move"))
+        states = store(met.select("text", "move.*", "node"), "trie-states")
         if states.isEmpty():
             break
         read_out = F.col("edited") & (F.col("at") == F.length("text"))
-        found.append(states.where(read_out & F.col("ends")).select("text", "node"))
-        states = states.where(~read_out).drop("ends")
+        found.append(states.where(read_out).select("text", "node"))  # the end of the word follows, so its node is a word
+        states = states.where(~read_out)
     if not found:
         return words.select("word", F.col("word").alias("near")).limit(0)
     pairs = found[0]
