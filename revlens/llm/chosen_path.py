@@ -35,13 +35,13 @@ from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
 from revlens.llm.simhash import shingle_hashes
-from revlens.llm.storage import store
+from revlens.llm.storage import small_side, store
 from revlens.llm.texts import slices
 
 SHINGLE_WORDS, MIN_PERCENT = 4, 80
 TREES, BRANCHES = 10, 2
-# A node is small if at most this many of its sets are outside of its largest component.
-FEW = 32
+# A node is small if comparing all of its sets with those outside of its largest component takes at most so many pairs.
+PAIRS = 2048
 # Below this depth nodes count as small: their sets agree on nearly all tokens.
 DEEPEST = 40
 TOKENS = 64
@@ -92,9 +92,17 @@ def _enough_shared(a: pa.Array, b: pa.Array, percent: int) -> pa.Array:
     return pa.array([similar(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair)) for pair in zip(a, b)], pa.bool_())
 
 
+def _needed(ids: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``sets`` with one of the ``ids``, stored: whole sets travel only where they are asked for."""
+    wanted = small_side(store(ids.distinct(), "wanted-sets"))
+    return store(sets.join(wanted, "id", "left_semi"), "needed-sets")
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose whole sets are similar enough."""
-    with_a = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+    pairs = store(pairs, "candidate-pairs")
+    sets = _needed(pairs.select(F.explode(F.array("a", "b")).alias("id")), sets)
+    with_a = small_side(pairs).join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
     both = with_a.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
     return both.where(F.arrow_udf(lambda a, b: _enough_shared(a, b, percent), "boolean")("set_a", "set_b")).select("a", "b")
 
@@ -123,7 +131,8 @@ def _apart(members: pa.Array, picked: pa.Array, percent: int) -> pa.Array:
 
 def _parted(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(id, node) for the child nodes of a crowd (node, id, picked)."""
-    own = crowd.join(sets.select("id", "shingles"), "id")
+    sets = _needed(crowd.select(F.explode(F.array("id", "picked")).alias("id")), sets)
+    own = crowd.join(sets, "id")
     both = own.join(sets.select(F.col("id").alias("picked"), F.col("shingles").alias("other")), "picked")
     differences = F.arrow_udf(lambda a, b: _apart(a, b, percent), "struct<tokens: array<long>, follow: long>").asNondeterministic()
     apart = store(both.select("node", "id", differences("shingles", "other").alias("d")).select("node", "id", "d.*"), "set-differences")
@@ -136,23 +145,22 @@ def _parted(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         "id", F.xxhash64("node", "by.token").alias("node"))
 
 
-def _branched(large: DataFrame, picked: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _branched(large: DataFrame, picked: DataFrame, narrow: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(id, node) for the child nodes of large nodes."""
     met = large.join(picked.select("node", F.col("id").alias("picked"), F.col("bits").alias("picked_bits")), "node")
     apart = met.groupBy("node").agg(F.avg(F.bit_count(F.col("bits").bitwiseXOR(F.col("picked_bits")))).alias("apart"))
     met = met.join(apart, "node")
     turns = F.array(*[_child(F.col("node"), F.lit(k)) for k in range(BRANCHES)])
-    by_tokens = met.where(F.col("apart") >= CROWD_BITS).select("id", F.explode(F.array_distinct(turns)).alias("node"))
+    by_tokens = met.where(F.col("apart") >= CROWD_BITS).select("id", "node").join(narrow.select("id", "tokens"), "id").select("id", F.explode(F.array_distinct(turns)).alias("node"))
     crowds = store(met.where(F.col("apart") < CROWD_BITS).select("node", "id", "picked"), "crowds")
     return by_tokens if crowds.isEmpty() else by_tokens.union(_parted(crowds, sets, percent))
 
 
-def similar_pairs(sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
+def similar_pairs(narrow: DataFrame, sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
     """Pairs (a, b) of distinct sets that link all that are similar to at least ``percent``, directly or over others.
 
-    ``sets`` is a table (id, n, tokens, bits, shingles).
+    ``narrow`` is a stored table (id, n, tokens, bits) of the sets, ``sets`` one of (id, shingles) that may hold others too.
     """
-    narrow = sets.select("id", "n", "bits", "tokens")
     roots = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda k: F.xxhash64(k, F.get("tokens", k)))
     members = narrow.select("id", F.explode(roots).alias("node"))
     links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
@@ -163,9 +171,9 @@ def similar_pairs(sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
                        .select("id", "node", F.coalesce("component", "id").alias("component")), "path-members")
         parts = placed.groupBy("node", "component").agg(F.count("*").alias("size"))
         nodes = parts.groupBy("node").agg(F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
-        small = (F.col("all") - F.col("main.size") <= FEW) | F.lit(depth == DEEPEST)
+        small = ((F.col("all") - F.col("main.size")) * F.col("all") <= PAIRS) | F.lit(depth == DEEPEST)
         nodes = nodes.where("parts > 1").select("node", F.col("main.component").alias("main"), small.alias("small"))
-        open_ = store(placed.join(nodes, "node").join(narrow, "id"), "path-nodes")
+        open_ = store(placed.join(nodes, "node").join(narrow.drop("tokens"), "id"), "path-nodes")
         if open_.isEmpty():
             break
         large = open_.where("not small")
@@ -183,7 +191,7 @@ def similar_pairs(sets: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
             break
         components = connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("component"))
         # The picked sets may have linked a node up already, so it is looked at once more before it branches.
-        members = large.select("id", "node") if depth % 2 == 0 else store(_branched(large, picked, sets, percent), "path-branches")
+        members = large.select("id", "node") if depth % 2 == 0 else store(_branched(large, picked, narrow, sets, percent), "path-branches")
     return links
 
 
@@ -203,7 +211,8 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, *, size: int =
                       .withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
     # Equal sets are one: the row with the smallest id stands for them.
     distinct = store(described.where("n > 0").groupBy("digest").agg(F.min("id").alias("id"), F.min("key").alias("first")), "distinct-sets")
-    links = similar_pairs(described.join(distinct.select("id"), "id", "left_semi"), percent)
+    narrow = store(described.select("id", "n", "tokens", "bits").join(distinct.select("id"), "id", "left_semi"), "minwise-tokens")
+    links = similar_pairs(narrow, described.select("id", "shingles"), percent)
     roots = connected_components(links).select(F.col("node").alias("id"), "root")
     rooted = distinct.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("digest", "component_id")
