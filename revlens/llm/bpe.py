@@ -25,9 +25,10 @@ from revlens.llm.bytelevel import CHAR_OF_BYTE
 from revlens.llm.texts import slices
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Distinct pieces whose encoding a worker remembers (about 200 bytes each).
-MAX_PIECES = 200_000
-SLICE_BYTES = 1 << 20
+# Distinct pieces whose encoding a worker remembers (about 200 bytes each), and how many the library encodes at a
+# time: until they are read, its results take some 3,000 bytes each.
+MAX_PIECES, BATCH_PIECES = 120_000, 2_000
+SLICE_BYTES = 1 << 18
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -64,8 +65,10 @@ class Codec:
         new = list(pieces.difference(self.ids))
         if len(self.ids) + len(new) > MAX_PIECES:
             self.ids, new = {}, list(pieces)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[piece] = np.array(found.ids, "<i4").tobytes()
+        for k in range(0, len(new), BATCH_PIECES):
+            part = new[k:k + BATCH_PIECES]
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.ids[piece] = np.array(found.ids, "<i4").tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""

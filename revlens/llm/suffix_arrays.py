@@ -14,7 +14,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     Larsson and Sadakane's refinement: suffixes are grouped by their first
     bytes, seven at first, and each round splits the groups by the group of the
     suffix ``h`` bytes further on, which doubles ``h``.  A group of one is
-    finished and takes no part in later rounds.
+    finished and takes no part in later rounds.  Places take 32 bits each.
     """
     n = len(text)
     padded = np.concatenate([text, np.zeros(7, np.uint8)])
@@ -23,24 +23,25 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         first = (first << np.uint64(8)) | padded[k:n + k]
     # The eighth byte tells the text's end from zero bytes.
     first = (first << np.uint64(8)) | np.minimum(np.arange(n, 0, -1), 7).astype(np.uint64)
-    order = np.argsort(first)
+    order = np.argsort(first).astype(np.int32)
     first = first[order]
     head = np.ones(n + 1, bool)  # whether a new group begins, in sorted order
     head[1:n] = first[1:] != first[:-1]
-    group = np.maximum.accumulate(np.where(head[:n], np.arange(n), 0))
-    rank = np.empty(n, np.int64)
+    del first
+    group = np.maximum.accumulate(np.where(head[:n], np.arange(n, dtype=np.int32), np.int32(0)))
+    rank = np.empty(n, np.int32)
     rank[order] = group
     h = 7
     while len(open_ := np.flatnonzero(~(head[:n] & head[1:]))):
         suffixes = order[open_]
         ahead = suffixes + h
         follow = np.where(ahead < n, rank[np.minimum(ahead, n - 1)] + 1, 0)
-        key = group[open_] * (n + 1) + follow
+        key = group[open_].astype(np.int64) * (n + 1) + follow
         within = np.argsort(key)
         key = key[within]
         order[open_] = suffixes[within]
         head[open_[1:]] = key[1:] != key[:-1]
-        group[open_] = np.maximum.accumulate(np.where(head[open_], open_, 0))
+        group[open_] = np.maximum.accumulate(np.where(head[open_], open_, 0)).astype(np.int32)
         rank[order[open_]] = group[open_]
         h *= 2
     return order
@@ -54,11 +55,11 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarra
     stretches of the text are scanned side by side.
     """
     n = len(text)
-    before = np.empty(n, np.int64)
+    before = np.empty(n, np.int32)
     before[order[1:]] = order[:-1]
     before[order[0]] = n
     padded = np.concatenate([text.astype(np.int16), np.arange(-1, -2 - most, -1, dtype=np.int16)])
-    shared = np.zeros(n, np.int64)
+    shared = np.zeros(n, np.int32)
     at = np.arange(0, n, LANE)
     end = np.minimum(at + LANE, n)
     h = np.zeros(len(at), np.int64)
@@ -86,7 +87,7 @@ def later_windows(text: np.ndarray, starts: np.ndarray, size: int) -> tuple[np.n
     shared = common_prefixes(text, order, size)
     kept = starts[order]
     # Suffixes between two windows of a class lie in the class too, so a break anywhere ends it.
-    classes = np.cumsum(shared < size)[kept]
+    classes = np.cumsum(shared < size, dtype=np.int32)[kept]
     windows = order[kept]
     later = np.zeros(n, bool)
     if not len(windows):

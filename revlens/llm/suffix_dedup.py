@@ -3,7 +3,7 @@
 Each byte covered by a ``WINDOW``-byte string that also starts earlier is
 removed: in a document with a smaller id, or further up in the same one.
 
-Suffix arrays hold about two megabytes each, so equal strings have to meet in the
+Suffix arrays hold about one megabyte each, so equal strings have to meet in the
 same one.  Every window is filed under its anchor, the run of ``ANCHOR`` bytes
 in it with the smallest hash: equal windows have equal anchors.  Neighbouring
 windows mostly share one and stay together as a *context*.
@@ -39,7 +39,7 @@ from revlens.llm.suffix_arrays import later_windows
 from revlens.llm.texts import run_hashes, slices
 
 WINDOW, ANCHOR = 100, 32
-SHARD_BYTES = 2 << 20  # a shard's arrays take about sixty times as much
+SHARD_BYTES = 1 << 20  # a shard's arrays take about eighty times as much
 SLICE_BYTES = 1 << 20
 
 # One in SAMPLE_SHARE pieces of the texts is searched for common anchors: those with COMMON_SAMPLED different
