@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from revlens.session import checkpoint_dir, shuffle_partitions
 
 _ROW_BITS = 33  # monotonically_increasing_id() keeps the row number in its low 33 bits
+_BLOCK_BITS = 16  # rows are paired within blocks of 2**16 order values
 
 
 def global_positions(df: DataFrame, order_by: list[str | Column], name: str = "position",
@@ -50,18 +51,36 @@ def global_positions(df: DataFrame, order_by: list[str | Column], name: str = "p
                   .drop("_row_tag", "_part", "_offset"))
 
 
+def _last_before(ends: DataFrame, levels: int) -> DataFrame:
+    """``_block, _before``: for each block (``_block, _last``) the last row of the nearest block before it."""
+    if levels == 0:
+        # Order values of 64 bits leave at most 65,536 blocks here.
+        return ends.select("_block", F.lag("_last").over(Window.orderBy("_block")).alias("_before"))
+    return _lagged(ends, F.col("_block"), "_last", "_before", levels - 1)
+
+
+def _lagged(rows: DataFrame, order: Column, value: str, name: str, levels: int) -> DataFrame:
+    """Add ``name``: ``value`` of the row before, looked up within blocks of order values and, for first rows, among block ends."""
+    blocks = rows.withColumn("_outer", F.shiftright(order, _BLOCK_BITS))
+    ends = blocks.groupBy("_outer").agg(F.max_by(value, order).alias("_last")).withColumnRenamed("_outer", "_block")
+    before = _last_before(ends, levels).select(F.col("_block").alias("_outer"), F.col("_before").alias("_edge"))
+    inside = blocks.withColumn("_inside", F.lag(value).over(Window.partitionBy("_outer").orderBy(order)))
+    return inside.join(before, "_outer").withColumn(name, F.coalesce("_inside", "_edge")).drop("_outer", "_inside", "_edge")
+
+
 def pair_with_previous(df: DataFrame, order_col: str, value_cols: list[str],
                        prefix: str = "prev_") -> DataFrame:
     """Pair every row with the row just before it in ``order_col`` order.
 
-    The first row gets nulls.  Implemented as dense positions plus an
-    equi-join on ``position - 1``: a balanced shuffle join, whatever the
-    spread of ``order_col`` values.
+    ``order_col`` holds distinct whole numbers, with any gaps.  The first row
+    gets nulls.  Rows meet in blocks of 65,536 consecutive numbers, so nothing
+    is sorted as a whole; only the last row of each block is looked up from
+    outside, by the same method.
     """
-    numbered = global_positions(df.select(order_col, *value_cols), [order_col], name="_pos")
-    previous = numbered.select((F.col("_pos") + 1).alias("_pos"),
-                               *[F.col(c).alias(prefix + c) for c in [order_col, *value_cols]])
-    return numbered.join(previous, "_pos", "left").drop("_pos")
+    names = [order_col, *value_cols]
+    rows = df.select(F.col(order_col).cast("bigint").alias("_at"), F.struct(*names).alias("_row"))
+    paired = _lagged(rows, F.col("_at"), "_row", "_previous", levels=2)
+    return paired.select("_row.*", *[F.col("_previous")[c].alias(prefix + c) for c in names])
 
 
 def running_sum(df: DataFrame, group_cols: list[str], order_cols: list[str], value_col: str,

@@ -6,7 +6,7 @@ expensive ones checkpointed; the query functions below expose each step.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -168,13 +168,17 @@ def labelled_texts(spark: SparkSession, root: str) -> DataFrame:
     return CategoryCorpus(spark, root).labelled
 
 
-def class_sizes(spark: SparkSession, root: str) -> DataFrame:
-    labelled = CategoryCorpus(spark, root).labelled
+def label_shares(labelled: DataFrame) -> DataFrame:
+    """``label, n_docs, share`` of labelled texts."""
     counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
     # One row per label: the window over all of them is bounded by the class count.
     return counts.select("label", "n_docs", (F.col("n_docs") / F.sum("n_docs").over(Window.partitionBy())).alias("share"))
 
 
+def class_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return label_shares(CategoryCorpus(spark, root).labelled)
+
+
 def tokenize_texts(spark: SparkSession, root: str) -> DataFrame:
     return CategoryCorpus(spark, root).tokens
 
@@ -293,3 +297,52 @@ def categorize_unlisted_products(spark: SparkSession, root: str) -> DataFrame:
                 .join(load_categories(spark, root).select("product_id"), "product_id", "left_anti"))
     scores = classify_texts(unlisted, model, stop_words, ("product_id", "title"), text_col="title")
     return scores.select("product_id", "title", "prediction", F.array_max("probabilities").alias("probability"))
+
+
+def cross_scored(texts: DataFrame, stop_words: DataFrame, folds: int = 5) -> DataFrame:
+    """Score every text by a classifier that was trained on the other folds only.
+
+    ``texts`` has ``doc_id, text, label, fold`` with folds 0 to ``folds`` - 1.
+    Adds ``scores``, a map from label to probability; it is null where the
+    other folds are empty.  Labels that they lack are missing from the map.
+    """
+    sizes = dict(texts.groupBy("fold").count().collect())  # one row per fold
+    parts = []
+    for fold in sorted(sizes):
+        inside, others = texts.where(F.col("fold") == fold), texts.where(F.col("fold") != fold)
+        if len(sizes) == 1:
+            return texts.withColumn("scores", F.lit(None).cast("map<string,double>"))
+        training = CategoryCorpus(texts.sparkSession, labelled=others.select("doc_id", "text", "label"), stop_words=stop_words)
+        labels = F.array(*[F.lit(label) for label in training.labels])
+        if len(training.labels) == 1:
+            parts.append(inside.withColumn("scores", F.map_from_arrays(labels, F.array(F.lit(1.0)))))
+            continue
+        scores = classify_texts(inside, training.model, stop_words, ("doc_id",))
+        parts.append(inside.join(scores.select("doc_id", F.map_from_arrays(labels, F.col("probabilities")).alias("scores")), "doc_id"))
+    return reduce(DataFrame.unionByName, parts) if parts else texts.withColumn("scores", F.lit(None).cast("map<string,double>"))
+
+
+def label_audit(scored: DataFrame) -> DataFrame:
+    """Per product and listed category, the category that its texts speak for.
+
+    ``scored`` has ``product_id, cat1, scores`` with one row per review.  Means
+    are over all reviews of the product in that category.
+    """
+    keys = ["product_id", "cat1"]
+    sizes = scored.groupBy(*keys).agg(F.count("*").alias("n_reviews"))
+    sums = scored.select(*keys, F.explode("scores").alias("label", "p")).groupBy(*keys, "label").agg(F.sum("p").alias("p"))
+    best = sums.groupBy(*keys).agg(F.max("p").alias("top"), F.sum(F.when(F.col("label") == F.col("cat1"), F.col("p"))).alias("listed"))
+    named = sums.join(best, keys).where("p = top").groupBy(*keys).agg(
+        F.min("label").alias("suggested"), F.first("top").alias("top"), F.coalesce(F.first("listed"), F.lit(0.0)).alias("listed"))
+    return sizes.join(named, keys, "left").select(
+        *keys, "n_reviews", (F.col("listed") / F.col("n_reviews")).alias("p_listed"), "suggested",
+        (F.col("top") / F.col("n_reviews")).alias("p_suggested"), (F.col("suggested") != F.col("cat1")).alias("suspect"))
+
+
+def audit_category_labels(spark: SparkSession, root: str, seed: int = HOLDOUT_SEED) -> DataFrame:
+    """Products that the category file probably files wrongly: classifiers that never saw their reviews assign them elsewhere."""
+    clean = CategoryCorpus(spark, root).clean
+    numbered = global_positions(clean.select(*DOC_ORDER), DOC_ORDER, name="doc_id")
+    texts = numbered.select("doc_id", "text", F.col("cat1").alias("label"), "product_id", in_fold(F.col("product_id"), seed).alias("fold"))
+    scored = cross_scored(texts.persist(), tables.stop_words(spark, root))
+    return label_audit(scored.withColumnRenamed("label", "cat1"))
