@@ -34,37 +34,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.components import connected_components
-from revlens.llm.simhash import shingle_hashes
+from revlens.llm.simhash import LOWER
 from revlens.llm.storage import small_side, store
 from revlens.llm.texts import slices
 
 SHINGLE_WORDS, MIN_PERCENT = 4, 80
 TREES, BRANCHES = 10, 2
-# A node is small if comparing all of its sets with those outside of its largest component takes at most so many pairs.
-PAIRS = 2048
+# A node is small if comparing all of its sets with those outside of its largest component takes at most so many pairs:
+# at first sight, and once picked members have linked up the copies in it.
+PAIRS, LEFT_PAIRS = 2048, 1 << 18
 # Below this depth nodes count as small: their sets agree on nearly all tokens.
 DEEPEST = 40
 TOKENS = 64
 # Sets this similar differ in more than so many of the 64 sketch bits once in some million times.
 SKETCH_BITS = 21
+# They also agree on fewer than so many of the 64 tokens once in a million times.
+AGREED_TOKENS = 34
 # A node whose sets differ from the picked one in fewer sketch bits on average is a crowd; unrelated sets differ in 32.
 CROWD_BITS = 20
 _rng = np.random.default_rng(11)
-FACTORS = _rng.integers(0, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
-OFFSETS = _rng.integers(0, 1 << 63, TOKENS, np.uint64)
+FACTORS = _rng.integers(0, 1 << 31, (TOKENS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
+OFFSETS = _rng.integers(0, 1 << 32, (TOKENS, 1), np.uint32)
+WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def shingle_set(text: str, size: int) -> np.ndarray:
-    """Sorted hashes of the distinct shingles of a text."""
-    return np.unique(np.array(shingle_hashes(text, size), np.uint64))
+    """Sorted hashes of the distinct shingles of a text, each mixed from the hashes of its words."""
+    words = np.fromiter(map(xxhash.xxh64_intdigest, text.encode().translate(LOWER).split()), np.uint64)
+    run = min(size, len(words))
+    hashes = np.full(len(words) - run + 1 if run else 0, run, np.uint64)
+    for k in range(run):
+        hashes = hashes * WORD_FACTOR + words[k:k + len(hashes)]
+    return np.unique(hashes ^ (hashes >> np.uint64(32)))
 
 
 def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each hash function."""
-    least = np.full(TOKENS, np.iinfo(np.uint64).max)
-    for k in range(0, len(shingles), 4096):
-        mixed = (shingles[k:k + 4096] ^ (shingles[k:k + 4096] >> np.uint64(31)))[:, None] * FACTORS + OFFSETS
-        least = np.minimum(least, (mixed ^ (mixed >> np.uint64(29))).min(axis=0))
+    """The smallest value of the set under each hash function, in 32 bits."""
+    least = np.full(TOKENS, np.iinfo(np.uint32).max, np.uint32)
+    short = shingles.astype(np.uint32)
+    for k in range(0, len(short), 1024):
+        mixed = FACTORS * short[k:k + 1024] + OFFSETS
+        mixed ^= mixed >> np.uint32(15)
+        np.minimum(least, mixed.min(axis=1), out=least)
     return least
 
 
@@ -74,12 +85,12 @@ def _described(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Reco
         for part in slices(batch.column("text"), 1 << 20):
             sets = [shingle_set(text, size) for text in part]
             tokens = np.array([minwise_tokens(s) for s in sets])
-            bits = np.bitwise_or.reduce(((tokens >> np.uint64(7)) & np.uint64(1)) << np.arange(TOKENS, dtype=np.uint64), axis=1)
+            bits = np.bitwise_or.reduce(((tokens >> 7) & 1).astype(np.uint64) << np.arange(TOKENS, dtype=np.uint64), axis=1)
             ends = pa.array(np.arange(0, TOKENS * len(sets) + 1, TOKENS, dtype=np.int32))
             yield pa.RecordBatch.from_arrays([
                 batch.column("key").slice(done, len(part)), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                pa.ListArray.from_arrays(ends, pa.array((tokens >> np.uint64(32)).astype(np.uint32).view(np.int32).ravel())),
+                pa.ListArray.from_arrays(ends, pa.array(tokens.view(np.int32).ravel())),
                 pa.array(bits.view(np.int64)), pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["key", "n", "digest", "tokens", "bits", "shingles"])
             done += len(part)
@@ -171,25 +182,28 @@ def similar_pairs(narrow: DataFrame, sets: DataFrame, percent: int = MIN_PERCENT
                        .select("id", "node", F.coalesce("component", "id").alias("component")), "path-members")
         parts = placed.groupBy("node", "component").agg(F.count("*").alias("size"))
         nodes = parts.groupBy("node").agg(F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
-        small = ((F.col("all") - F.col("main.size")) * F.col("all") <= PAIRS) | F.lit(depth == DEEPEST)
+        small = ((F.col("all") - F.col("main.size")) * F.col("all") <= (LEFT_PAIRS if depth % 2 else PAIRS)) | F.lit(depth == DEEPEST)
         nodes = nodes.where("parts > 1").select("node", F.col("main.component").alias("main"), small.alias("small"))
-        open_ = store(placed.join(nodes, "node").join(narrow.drop("tokens"), "id"), "path-nodes")
+        open_ = store(placed.join(nodes, "node").join(narrow, "id"), "path-nodes")
         if open_.isEmpty():
             break
         large = open_.where("not small")
-        picked = store(large.groupBy("node").agg(F.min_by(F.struct("id", "n", "bits", "component"), F.xxhash64("node", "id", F.lit(depth))).alias("row"))
+        picked = store(large.groupBy("node").agg(F.min_by(F.struct("id", "n", "bits", "tokens", "component"), F.xxhash64("node", "id", F.lit(depth))).alias("row"))
                        .select("node", "row.*"), "picked-sets")
-        left = open_.select("node", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "bits", "component")], "main", "small")
-        right = open_.where("small").select("node", "id", "n", "bits", "component")
+        left = open_.select("node", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "bits", "tokens", "component")], "main", "small")
+        right = open_.where("small").select("node", "id", "n", "bits", "tokens", "component")
         met = (left.where("small and component_a != main").join(right, "node").where("component = main or id_a < id")
                .unionByName(left.where("not small").join(picked, "node")))
+        agreed = F.aggregate(F.zip_with("tokens", "tokens_a", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, same: total + same)
         close = ((F.col("component") != F.col("component_a")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_a"))) <= SKETCH_BITS)
-                 & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")))
+                 & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")) & (agreed >= AGREED_TOKENS))
         pairs = met.where(close).select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b")).distinct()
-        links = links.union(store(_confirmed(pairs, sets, percent), "set-links"))
+        found = store(_confirmed(pairs, sets, percent), "set-links")
+        links = links.union(found)
         if picked.isEmpty():
             break
-        components = connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("component"))
+        if not found.isEmpty():
+            components = connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("component"))
         # The picked sets may have linked a node up already, so it is looked at once more before it branches.
         members = large.select("id", "node") if depth % 2 == 0 else store(_branched(large, picked, narrow, sets, percent), "path-branches")
     return links
