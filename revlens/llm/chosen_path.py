@@ -6,9 +6,10 @@ are similar.  Every set enters several independent trees, each under another of
 its tokens, so that sets with equal tokens share a node.
 
 * In a small node all sets are compared.
-* In a large one every set only meets two picked members.  If that leaves it
-  in many components, its sets branch: each goes on to two child nodes, under
-  two more of its tokens that the node chooses.
+* In a large one every set first meets a picked member, which links up most
+  copies.  If one task can compare what is left over with the whole node, it
+  does.  If not, the sets meet a second member and branch: each goes on to two
+  child nodes, under two more of its tokens that the node chooses.
 * Tokens do not part a crowd of sets that are nearly similar enough.  There sets
   branch by what sets them apart from the picked member: a pair that is similar
   enough, but not linked over that member, has most of this in common, so it
@@ -29,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,9 +42,10 @@ from revlens.llm.texts import slices
 
 SHINGLE_WORDS, MIN_PERCENT = 4, 80
 TREES, BRANCHES = 10, 2
-# A node is small if comparing all of its sets with those outside of its largest component takes at most so many pairs:
-# at first sight, and once picked members have linked up the copies in it.
-PAIRS, LEFT_PAIRS = 2048, 1 << 18
+# A node is small if comparing all of its sets with those outside of its largest component takes at most so many pairs.
+PAIRS = 2048
+# One task compares a whole node of at most so many shingles (16 MB), if so many comparisons of single shingles will do.
+NODE_SHINGLES, NODE_WORK = 1 << 21, 1 << 32
 # Below this depth nodes count as small: their sets agree on nearly all tokens.
 DEEPEST = 40
 TOKENS = 64
@@ -118,6 +121,43 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.arrow_udf(lambda a, b: _enough_shared(a, b, percent), "boolean")("set_a", "set_b")).select("a", "b")
 
 
+def _links_within(node: pa.Table, percent: int) -> pa.Table:
+    """Links (a, b) that join the components of one node wherever two of its sets are similar enough.
+
+    Each set is compared with all others over the lists of sets that hold its
+    shingles.  Sets of the largest component, or joined to it by now, are not
+    looked at from their own side: only links to others could matter, and
+    those find them.
+    """
+    sizes = pc.binary_length(node["shingles"]).to_numpy() // 8
+    ids, component, main = (node[name].to_numpy() for name in ("id", "component", "main"))
+    component, main = component.copy(), main[0]
+    _, codes, counts = np.unique(np.frombuffer(b"".join(node["shingles"].to_pylist()), np.uint64), return_inverse=True, return_counts=True)
+    holders = np.repeat(np.arange(len(ids)), sizes)[np.argsort(codes, kind="stable")]
+    first, end = np.cumsum(counts) - counts, np.cumsum(sizes)
+    links = []
+    for k in np.flatnonzero(component != main):
+        if component[k] == main:
+            continue
+        own = codes[end[k] - sizes[k]:end[k]]
+        lengths = counts[own]
+        places = np.arange(lengths.sum()) + np.repeat(first[own] - np.cumsum(lengths) + lengths, lengths)
+        shared = np.bincount(holders[places], minlength=len(ids))
+        similar = np.flatnonzero((100 * shared >= percent * (sizes + sizes[k] - shared)) & (component != component[k]))
+        joined, at = np.unique(component[similar], return_index=True)
+        links += [(ids[k], ids[other]) for other in similar[at]]
+        joined = np.append(joined, component[k])
+        component[np.isin(component, joined)] = main if main in joined else component[k]
+    pairs = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": pairs.min(axis=1), "b": pairs.max(axis=1)})
+
+
+def _compared_whole(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within the nodes of ``members`` (node, id, component, main), each compared as a whole in one task."""
+    whole = members.join(_needed(members.select("id"), sets), "id")
+    return whole.groupBy("node").applyInArrow(lambda node: _links_within(node, percent), "a long, b long")
+
+
 def _child(node: Column, turn: Column) -> Column:
     """The node below ``node`` in which a set stands by its ``turn``-th token there."""
     place = F.pmod(F.xxhash64(node, turn), F.lit(TOKENS)).cast("int")
@@ -141,29 +181,30 @@ def _apart(members: pa.Array, picked: pa.Array, percent: int) -> pa.Array:
 
 
 def _parted(crowd: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(id, node) for the child nodes of a crowd (node, id, picked)."""
+    """(id, n, node) for the child nodes of a crowd (node, id, n, picked)."""
     sets = _needed(crowd.select(F.explode(F.array("id", "picked")).alias("id")), sets)
     own = crowd.join(sets, "id")
     both = own.join(sets.select(F.col("id").alias("picked"), F.col("shingles").alias("other")), "picked")
     differences = F.arrow_udf(lambda a, b: _apart(a, b, percent), "struct<tokens: array<long>, follow: long>").asNondeterministic()
-    apart = store(both.select("node", "id", differences("shingles", "other").alias("d")).select("node", "id", "d.*"), "set-differences")
+    apart = store(both.select("node", "id", "n", differences("shingles", "other").alias("d")).select("node", "id", "n", "d.*"), "set-differences")
     tokens = apart.select("node", "id", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("node", "token").count().where("count > 1")
     ranked = tokens.join(shared, ["node", "token"]).groupBy("node", "id").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
     # Shingles of one set alone are the rarest, and lead nowhere.
     left = F.greatest(F.col("follow") - F.size("tokens") + F.size("shared"), F.lit(0)).cast("int")
-    return apart.join(ranked, ["node", "id"]).select("id", F.explode(F.slice("shared", F.lit(1), left)).alias("by"), "node").select(
-        "id", F.xxhash64("node", "by.token").alias("node"))
+    return apart.join(ranked, ["node", "id"]).select("id", "n", F.explode(F.slice("shared", F.lit(1), left)).alias("by"), "node").select(
+        "id", "n", F.xxhash64("node", "by.token").alias("node"))
 
 
 def _branched(large: DataFrame, picked: DataFrame, narrow: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(id, node) for the child nodes of large nodes."""
+    """(id, n, node) for the child nodes of large nodes."""
     met = large.join(picked.select("node", F.col("id").alias("picked"), F.col("bits").alias("picked_bits")), "node")
     apart = met.groupBy("node").agg(F.avg(F.bit_count(F.col("bits").bitwiseXOR(F.col("picked_bits")))).alias("apart"))
     met = met.join(apart, "node")
     turns = F.array(*[_child(F.col("node"), F.lit(k)) for k in range(BRANCHES)])
-    by_tokens = met.where(F.col("apart") >= CROWD_BITS).select("id", "node").join(narrow.select("id", "tokens"), "id").select("id", F.explode(F.array_distinct(turns)).alias("node"))
-    crowds = store(met.where(F.col("apart") < CROWD_BITS).select("node", "id", "picked"), "crowds")
+    by_tokens = met.where(F.col("apart") >= CROWD_BITS).select("id", "node").join(narrow.select("id", "n", "tokens"), "id").select(
+        "id", "n", F.explode(F.array_distinct(turns)).alias("node"))
+    crowds = store(met.where(F.col("apart") < CROWD_BITS).select("node", "id", "n", "picked"), "crowds")
     return by_tokens if crowds.isEmpty() else by_tokens.union(_parted(crowds, sets, percent))
 
 
@@ -173,39 +214,47 @@ def similar_pairs(narrow: DataFrame, sets: DataFrame, percent: int = MIN_PERCENT
     ``narrow`` is a stored table (id, n, tokens, bits) of the sets, ``sets`` one of (id, shingles) that may hold others too.
     """
     roots = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda k: F.xxhash64(k, F.get("tokens", k)))
-    members = narrow.select("id", F.explode(roots).alias("node"))
+    members = narrow.select("id", "n", F.explode(roots).alias("node"))
     links = sets.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     components = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     for depth in range(DEEPEST + 1):
+        second_look = depth % 2 == 1
         shared = members.groupBy("node").count().where("count > 1").select("node")
         placed = store(members.join(shared, "node").join(components, "id", "left")
-                       .select("id", "node", F.coalesce("component", "id").alias("component")), "path-members")
-        parts = placed.groupBy("node", "component").agg(F.count("*").alias("size"))
-        nodes = parts.groupBy("node").agg(F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("parts"))
-        small = ((F.col("all") - F.col("main.size")) * F.col("all") <= (LEFT_PAIRS if depth % 2 else PAIRS)) | F.lit(depth == DEEPEST)
+                       .select("id", "n", "node", F.coalesce("component", "id").alias("component")), "path-members")
+        parts = placed.groupBy("node", "component").agg(F.count("*").alias("size"), F.sum("n").alias("shingles"))
+        nodes = parts.groupBy("node").agg(F.sum("size").alias("all"), F.sum("shingles").alias("shingles"), F.max(F.struct("size", "component")).alias("main"),
+                                         F.count("*").alias("parts"))
+        left_over = F.col("all") - F.col("main.size")
+        small = ((F.col("shingles") <= NODE_SHINGLES) & (left_over * F.col("shingles") <= NODE_WORK) if second_look
+                 else (left_over * F.col("all") <= PAIRS) | F.lit(depth == DEEPEST))
         nodes = nodes.where("parts > 1").select("node", F.col("main.component").alias("main"), small.alias("small"))
-        open_ = store(placed.join(nodes, "node").join(narrow, "id"), "path-nodes")
+        open_ = store(placed.join(nodes, "node").join(narrow.drop("n"), "id"), "path-nodes")
         if open_.isEmpty():
             break
         large = open_.where("not small")
         picked = store(large.groupBy("node").agg(F.min_by(F.struct("id", "n", "bits", "tokens", "component"), F.xxhash64("node", "id", F.lit(depth))).alias("row"))
                        .select("node", "row.*"), "picked-sets")
         left = open_.select("node", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "bits", "tokens", "component")], "main", "small")
-        right = open_.where("small").select("node", "id", "n", "bits", "tokens", "component")
-        met = (left.where("small and component_a != main").join(right, "node").where("component = main or id_a < id")
-               .unionByName(left.where("not small").join(picked, "node")))
+        met = left.where("not small").join(picked, "node")
+        if not second_look:
+            right = open_.where("small").select("node", "id", "n", "bits", "tokens", "component")
+            met = met.unionByName(left.where("small and component_a != main").join(right, "node").where("component = main or id_a < id"))
         agreed = F.aggregate(F.zip_with("tokens", "tokens_a", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, same: total + same)
         close = ((F.col("component") != F.col("component_a")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("bits_a"))) <= SKETCH_BITS)
                  & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")) & (agreed >= AGREED_TOKENS))
         pairs = met.where(close).select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b")).distinct()
-        found = store(_confirmed(pairs, sets, percent), "set-links")
+        found = _confirmed(pairs, sets, percent)
+        if second_look:
+            found = found.union(_compared_whole(open_.where("small").select("node", "id", "component", "main"), sets, percent))
+        found = store(found.distinct(), "set-links")
         links = links.union(found)
         if picked.isEmpty():
             break
         if not found.isEmpty():
             components = connected_components(links).select(F.col("node").alias("id"), F.col("root").alias("component"))
         # The picked sets may have linked a node up already, so it is looked at once more before it branches.
-        members = large.select("id", "node") if depth % 2 == 0 else store(_branched(large, picked, narrow, sets, percent), "path-branches")
+        members = large.select("id", "n", "node") if not second_look else store(_branched(large, picked, narrow, sets, percent), "path-branches")
     return links
 
 

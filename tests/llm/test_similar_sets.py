@@ -65,6 +65,13 @@ def test_a_large_group_of_copies_is_not_compared_pair_by_pair(spark, scratch_dir
     assert sum(compared) < 500 * 499 / 2 / 2
 
 
+def test_nodes_too_large_for_one_task_branch(spark, scratch_dir, prose, monkeypatch):
+    monkeypatch.setattr(chosen_path, "NODE_SHINGLES", 4000)
+    rng = random.Random(6)
+    text = prose(1, seed=2, words=100)[0]
+    check(spark, f"{scratch_dir}/in", [(k, changed(rng, text, rng.randint(0, 6))) for k in range(150)])
+
+
 def test_no_rows_and_rows_without_a_key(spark, documents):
     assert chosen_path.near_duplicates(documents([])).count() == 0
     found = chosen_path.near_duplicates(documents([(None, "a b c d e"), (4, "a b c d e"), (4, "a b c d e"), (None, None)]))
