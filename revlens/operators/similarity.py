@@ -8,9 +8,9 @@ Top-k never materialises the n^2 pairs.  When the normalised factor matrix
 is within ``max_broadcast_bytes`` (checked from the product count before
 anything is shipped) it is broadcast once and every task scores its own
 products against it in NumPy blocks, emitting only k rows per product.
-Beyond that bound products are split into blocks; each (query block,
-candidate block) pair is one cogroup task that emits its local top-k, and a
-window keeps the best k per product over the blocks.
+Beyond that bound products are grouped into clusters of like factors, and a
+product is only compared with clusters that can hold one of its best k
+(``ClusterSearch``).
 
 Order: correlation descending (equal after rounding to 12 decimals counts as
 a tie), ties by other id ascending, nulls last; a product is excluded by id.
@@ -19,6 +19,7 @@ a tie), ties by other id ascending, nulls last; a product is excluded by id.
 from __future__ import annotations
 
 import sys
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,11 @@ K = 9
 TIE_DECIMALS = 12
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 BLOCK_ROWS = 4096
+MAX_CENTRES = 2048
+# Blocks are numbered within their cluster below this.
+_BLOCKS = 1 << 32
+# Correlations that tie after rounding differ by less than this in distance; it also covers rounding errors.
+_SLACK = 1e-5
 # Query rows scored together: the score block stays near 2^24 doubles (128 MB).
 _SCORE_BLOCK = 1 << 24
 
@@ -143,6 +149,8 @@ def _rank_row(scores: np.ndarray, cand_order: np.ndarray, k: int) -> np.ndarray:
 def _local_top_k(q_ids, q_mat, q_null, c_ids, c_mat, c_null, c_order, k):
     """Best ``k`` candidates of every query row; ``c_ids`` is sorted."""
     out_p, out_o, out_c, out_r = [], [], [], []
+    if q_null.all():  # no row tells the width
+        q_mat = np.zeros((len(q_ids), c_mat.shape[1]))
     own = np.minimum(np.searchsorted(c_ids, q_ids), max(len(c_ids) - 1, 0))  # each product's own column, if it has one
     chunk = max(1, _SCORE_BLOCK // max(len(c_ids), 1))
     for lo in range(0, len(q_ids), chunk):
@@ -171,7 +179,7 @@ def top_neighbours(factors: DataFrame, k: int = K, max_broadcast_bytes: int = MA
     width = factors.select(F.max(F.size("factors"))).first()[0] or 0
     if n_products * (width + 4) * 8 <= max_broadcast_bytes:
         return _top_k_broadcast(unit, k)
-    return _top_k_blocked(unit, k, block_rows)
+    return ClusterSearch(unit, k, block_rows).top()
 
 
 def _top_k_broadcast(unit: DataFrame, k: int) -> DataFrame:
@@ -200,32 +208,126 @@ def _top_k_broadcast(unit: DataFrame, k: int) -> DataFrame:
     return unit.mapInArrow(score, f"product_id {kind}, rank int, other_id {kind}, corr double")
 
 
-def _top_k_blocked(unit: DataFrame, k: int, block_rows: int) -> DataFrame:
-    blocked = _blocked(unit, block_rows)
-    n_blocks = int(blocked.agg(F.max("block")).first()[0]) + 1
-    every = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    queries = blocked.withColumn("peer", F.explode(every))
-    candidates = blocked.select(F.col("block").alias("peer"), F.col("product_id").alias("c_id"),
-                                F.col("unit").alias("c_unit"), F.explode(every).alias("block"))
+class ClusterSearch:
+    """Exact top-k that leaves out whole clusters of products.
 
-    def local(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        c = c.rename(columns={"c_id": "product_id", "c_unit": "unit"})
-        if q.empty or c.empty:
-            return pd.DataFrame({"product_id": [], "other_id": [], "corr": []})
-        c = c.sort_values("product_id")
-        q_mat, q_null = _matrix(q["unit"])
-        c_mat, c_null = _matrix(c["unit"])
-        c_ids = c["product_id"].to_numpy(dtype=object)
-        p, o, corr, _ = _local_top_k(q["product_id"].to_numpy(dtype=object), q_mat, q_null,
-                                      c_ids, c_mat, c_null, np.arange(len(c_ids)), k)
-        return pd.DataFrame({"product_id": p, "other_id": o, "corr": pd.array(corr, dtype="Float64")})
-
-    partial = (queries.groupBy("block", "peer").cogroup(candidates.groupBy("block", "peer"))
-                      .applyInPandas(local, _pair_schema(unit)))
-    best = Window.partitionBy("product_id").orderBy(
-        F.desc_nulls_last(F.round("corr", TIE_DECIMALS)), F.asc("other_id"))
-    return (partial.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-                   .select("product_id", F.col("rank").cast("int"), "other_id", "corr"))
+    On unit vectors the most correlated products are the nearest ones.  Every
+    product belongs to the nearest of some drawn centres; a cluster is cut
+    into blocks of about ``block_rows``.  A product's best ``k`` in its own
+    block bound how far away its neighbours can be, and a cluster is left out
+    where its centre is farther than that bound and the cluster's radius
+    together.  Equal vectors tie for every product, so only the ``k + 1`` of
+    them with the smallest ids are ever candidates.
+    """
+
+    def __init__(self, unit: DataFrame, k: int, block_rows: int = BLOCK_ROWS):
+        self.unit, self.k, self.block_rows = unit, k, block_rows
+        self.known = unit.where("unit is not null")
+        self.kind = unit.schema["product_id"].dataType.simpleString()
+
+    @cached_property
+    def centres(self) -> np.ndarray:
+        """At most ``MAX_CENTRES`` vectors, about as many as the square root of the number of products."""
+        n = min(MAX_CENTRES, int(self.known.count() ** 0.5) + 1)
+        drawn = self.known.orderBy(F.xxhash64("product_id")).limit(n).toArrow()
+        return np.unique(_arrow_matrix(drawn["unit"].combine_chunks())[0], axis=0)
+
+    @cached_property
+    def placed(self) -> DataFrame:
+        """``product_id, unit, away, block``: every product with its distance to its centre and its block."""
+        centres = self.centres
+
+        def nearest(batches):
+            for batch in batches:
+                away = _distances(_arrow_matrix(batch.column("unit"))[0], centres)
+                own = away.argmin(axis=1) if len(away) else np.zeros(0, np.int64)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(own, pa.int64()), pa.array(away[np.arange(len(own)), own])],
+                                                 ["product_id", "unit", "cluster", "away"])
+
+        found = self.known.mapInArrow(nearest, f"product_id {self.kind}, unit array<double>, cluster long, away double")
+        blocks = F.ceil(F.count("*") / self.block_rows)
+        sizes = found.groupBy("cluster").agg(blocks.alias("blocks"))  # a row for each centre at most
+        return (found.join(F.broadcast(sizes), "cluster")
+                .withColumn("block", F.col("cluster") * _BLOCKS + F.pmod(F.xxhash64("product_id"), "blocks"))
+                .select("product_id", "unit", "away", "block").persist())
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        alike = Window.partitionBy("unit").orderBy("product_id")
+        return (self.placed.withColumn("turn", F.row_number().over(alike)).where(F.col("turn") <= self.k + 1)
+                .select(F.col("block").alias("block"), F.col("product_id").alias("c_id"), F.col("unit").alias("c_unit")).persist())
+
+    def _best(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        k, kind = self.k, self.unit.select("product_id").limit(0).toArrow().schema.field(0).type
+
+        def local(q: pa.Table, c: pa.Table) -> pa.Table:
+            p, o, corr = [], [], []
+            if q.num_rows and c.num_rows:
+                c = c.sort_by("c_id")
+                q_ids, c_ids = (ids.to_numpy().astype(object) for ids in (q["product_id"], c["c_id"]))
+                p, o, corr, _ = _local_top_k(q_ids, *_arrow_matrix(q["unit"].combine_chunks()), c_ids, *_arrow_matrix(c["c_unit"].combine_chunks()),
+                                             np.arange(len(c_ids)), k)
+            return pa.table({"product_id": pa.array(p, kind), "other_id": pa.array(o, kind), "corr": pa.array(corr, pa.float64())})
+
+        return queries.groupBy("block", "peer").cogroup(candidates.groupBy("block", "peer")).applyInArrow(local, _pair_schema(self.unit))
+
+    @cached_property
+    def near(self) -> DataFrame:
+        """The best ``k`` of each product within its own block."""
+        return self._best(self.placed.withColumn("peer", F.col("block")), self.candidates.withColumn("peer", F.col("block"))).persist()
+
+    @cached_property
+    def visits(self) -> DataFrame:
+        """``product_id, unit, peer, block``: the other blocks that can hold one of a product's best ``k``; ``peer`` is its own."""
+        centres = self.centres
+        bounds = self.placed.groupBy("block").agg(F.max("away").alias("radius")).toArrow()  # a row for each block
+        blocks, radius = bounds["block"].to_numpy(), bounds["radius"].to_numpy()
+        reach = self.near.groupBy("product_id").agg(F.when(F.count("*") >= self.k, F.sqrt(F.greatest(2 - 2 * F.min("corr"), F.lit(0.0)))).alias("reach"))
+
+        def open_blocks(batches):
+            for batch in batches:
+                away = _distances(_arrow_matrix(batch.column("unit"))[0], centres)
+                limit = batch.column("reach").fill_null(np.inf).to_numpy(zero_copy_only=False) + _SLACK
+                lists = [blocks[(row[blocks // _BLOCKS] - radius <= most) & (blocks != own)]
+                         for row, most, own in zip(away, limit, batch.column("peer").to_numpy())]
+                yield pa.RecordBatch.from_arrays([batch.column("product_id"), batch.column("unit"), batch.column("peer"),
+                                                  pa.array(lists, pa.list_(pa.int64()))], ["product_id", "unit", "peer", "blocks"])
+
+        asked = self.placed.join(reach, "product_id", "left").select("product_id", "unit", F.col("block").alias("peer"), "reach")
+        found = asked.mapInArrow(open_blocks, f"product_id {self.kind}, unit array<double>, peer long, blocks array<long>")
+        return found.select("product_id", "unit", "peer", F.explode("blocks").alias("block"))
+
+    def skipped_share(self) -> float:
+        """Share of all (product, candidate) pairs that are never compared."""
+        sizes = self.candidates.groupBy("block").agg(F.count("*").alias("n"))
+        asked = self.visits.select("block").union(self.placed.select("block"))
+        compared = asked.join(sizes, "block").agg(F.sum("n")).first()[0] or 0
+        return 1 - compared / max(self.placed.count() * self.candidates.count(), 1)
+
+    def _without_correlation(self) -> DataFrame:
+        """Pairs with a null correlation that can still be listed, because there is nothing better."""
+        first = lambda rows: [r[0] for r in rows.select("product_id").orderBy("product_id").limit(self.k + 1).collect()]
+        pairs = lambda rows, ids: rows.select("product_id", F.explode(F.array(*map(F.lit, ids)).cast(f"array<{self.kind}>")).alias("other_id"))
+        constant = self.unit.where("unit is null")
+        found = pairs(constant, first(self.unit))
+        if self.known.count() <= self.k:
+            found = found.union(pairs(self.known, first(constant)))
+        return found.where("product_id != other_id").withColumn("corr", F.lit(None).cast("double"))
+
+    def top(self) -> DataFrame:
+        visits = self.visits.persist()
+        met = self.candidates.join(visits.select("block", F.col("peer").alias("peer")).distinct(), "block")
+        every = self.near.union(self._best(visits, met)).union(self._without_correlation())
+        best = Window.partitionBy("product_id").orderBy(F.desc_nulls_last(F.round("corr", TIE_DECIMALS)), F.asc("other_id"))
+        return (every.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= self.k)
+                .select("product_id", F.col("rank").cast("int"), "other_id", "corr"))
+
+
+def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Distance of each unit vector to each centre."""
+    if not len(vectors):
+        return np.zeros((0, len(centres)))
+    return np.sqrt(np.maximum(2 - 2 * vectors @ centres.T, 0))
 
 
 def neighbour_lists(top: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def test_top_neighbours_with_twins_constants_and_ties(spark):
     factors = spark.createDataFrame([(p, v.tolist()) for p, v in zip(ids, vecs)], "product_id string, factors array<double>")
     want = brute_top_k(ids, vecs, 4)
     for top in (similarity.top_neighbours(factors, k=4),
-                similarity._top_k_blocked(similarity.normalized_factors(factors), 4, 6)):
+                similarity.top_neighbours(factors, k=4, max_broadcast_bytes=0, block_rows=6)):
         got = {}
         for r in top.orderBy("product_id", "rank").collect():
             got.setdefault(r["product_id"], []).append((r["other_id"], r["corr"]))
@@ -137,6 +137,29 @@ def test_top_neighbours_with_twins_constants_and_ties(spark):
             assert abs(c[i, j] - v) < 1e-9
 
 
+def test_cluster_search_skips_pairs_and_equals_brute_force(spark):
+    rng = np.random.default_rng(12)
+    groups = rng.normal(size=(20, 10))
+    vecs = np.vstack([groups[i % 20] + 0.05 * rng.normal(size=10) for i in range(600)] + [groups[0]] * 200)
+    factors = spark.createDataFrame(list(enumerate(vecs.tolist())), "product_id long, factors array<double>")
+    search = similarity.ClusterSearch(similarity.normalized_factors(factors), 5, 50)
+    got = {(r.product_id, r["rank"]): r.other_id for r in search.top().collect()}
+    corr = np.round(np.corrcoef(vecs), 12)
+    np.fill_diagonal(corr, -2)
+    want = {(i, n + 1): j for i in range(800) for n, j in enumerate(np.lexsort((np.arange(800), -corr[i]))[:5])}
+    assert got == want
+    assert search.skipped_share() > 0.5
+
+
+def test_cluster_search_without_enough_correlations(spark):
+    schema = "product_id string, factors array<double>"
+    rows = [("a", [1.0, 1.0]), ("b", [1.0, 2.0]), ("c", [3.0, 3.0]), ("d", [2.0, 1.0])]
+    for part in (rows, rows[:1], rows[::2], []):
+        factors = spark.createDataFrame(part, schema)
+        small, large = (sorted(map(tuple, similarity.top_neighbours(factors, 3, most).collect())) for most in (1 << 20, 0))
+        assert [r[:3] for r in small] == [r[:3] for r in large]
+
+
 def test_global_positions_and_running_sums_ignore_partitioning(spark):
     rng = np.random.default_rng(1)
     keys = rng.permutation(2000) * 3
