@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,12 +141,16 @@ def _buckets(texts: pa.Array) -> pa.Array:
     return pa.array(lists, pa.list_(pa.int32()))
 
 
-def fit(labelled: DataFrame, *, text: str = "text", good: str = "good", rows: int = SAMPLE_ROWS) -> Model:
+def fit(labelled: DataFrame, *, text: str = "text", good: str = "good", key: str | None = None, rows: int = SAMPLE_ROWS) -> Model:
     """Fit on texts with a boolean label; at most about ``rows`` of them, evenly drawn, train the margin model.
 
+    The draw depends on text and ``key``, so copies under different keys are
+    drawn one by one.  The model does not depend on the order of the rows.
     Without texts of both kinds, every score is the share of good ones (a half if there are none at all).
     """
-    known = labelled.where(F.col(good).isNotNull()).select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(good).alias("good"))
+    body = F.coalesce(F.col(text), F.lit(""))
+    known = labelled.where(F.col(good).isNotNull()).select(
+        body.alias("text"), F.col(good).alias("good"), F.xxhash64(body, *([] if key is None else [key]), F.lit("sample")).alias("place"))
     total, n_good = known.agg(F.count("*"), F.count_if("good")).first()
     if not 0 < n_good < total:
         share = (n_good + 1) / (total + 2)
@@ -157,16 +162,19 @@ def fit(labelled: DataFrame, *, text: str = "text", good: str = "good", rows: in
         counts[row, table["bucket"].to_numpy()] += table[name].to_numpy()
     ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
 
-    drawn = known.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / total)))
-    sample = drawn.select("good", F.arrow_udf(_buckets, "array<int>")("text").alias("buckets")).toArrow()
-    held = [x.values.to_numpy() for x in sample["buckets"]]
+    drawn = known.where(F.pmod("place", F.lit(1_000_000)) < int(1_000_000 * min(1.0, rows / total)))
+    sample = drawn.select("place", "good", F.arrow_udf(_buckets, "array<int>")("text").alias("buckets")).toArrow()
+    sample = sample.take(pc.sort_indices(sample.select(["place", "good"]), [("place", "ascending"), ("good", "ascending")]))
+    held = [np.asarray(x.values) for x in sample["buckets"]]
     values = [ratio[b] for b in held]
     is_good = sample["good"].to_numpy()
-    # Every fifth text is left out of the descent and calibrates its margins.
+    # Every fifth text is left out of the descent and calibrates its margins; if these are not of both kinds, all texts do.
     apart = np.arange(len(held)) % 5 == 4
     inside = np.flatnonzero(~apart)
     weights = descend([held[k] for k in inside], [values[k] for k in inside], np.where(is_good[inside], 1.0, -1.0), 1 << BUCKET_BITS)
     margins = np.array([weights[b] @ v + weights[-1] for b, v in zip(held, values)])
+    if len(np.unique(is_good[apart])) < 2:
+        apart[:] = True
     slope, offset = calibrate(margins[apart], is_good[apart])
     return Model((weights[:-1] * ratio).astype(np.float32), float(weights[-1]), slope, offset)
 
@@ -180,6 +188,6 @@ def score(text: Column, model: Model) -> Column:
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", label: str = "quality", text: str = "text") -> DataFrame:
-    """(text, good) of the documents that have a label of 0 or 1; contradicting labels of one document count as 0."""
+    """(key, text, good) of the documents that have a label of 0 or 1; contradicting labels of one document count as 0."""
     marks = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg((F.min(label) == 1).alias("good"))
-    return docs.select(key, F.col(text).alias("text")).join(small_side(store(marks, "labels")), key).select("text", "good")
+    return docs.select(key, F.col(text).alias("text")).join(small_side(store(marks, "labels")), key).select(key, "text", "good")

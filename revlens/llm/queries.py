@@ -81,7 +81,7 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of every document by a classifier that never saw the held-out fifth of the labels."""
     docs = read_table(spark, root, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(True))
-    model = quality_classifier.fit(quality_classifier.with_labels(docs.where(~held_out), read_table(spark, root, "labels")))
+    model = quality_classifier.fit(quality_classifier.with_labels(docs.where(~held_out), read_table(spark, root, "labels")), key="doc_id")
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
