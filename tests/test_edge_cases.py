@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from revlens.functions.labels import normalize_label
@@ -194,3 +195,21 @@ def test_small_inventory_operators(spark, scratch_dir):
     with open(path, "w") as f:
         f.write("a\nb\n")
     assert [r["line"] for r in dumps.scan_raw_files(spark, path).collect()] == ["a", "b"]
+
+
+def test_vectors_of_whole_documents_equal_the_long_table(spark):
+    terms = spark.createDataFrame([(1, ["b", "a", "b", "new"]), (2, []), (3, ["c", "a"])], "doc_id int, terms array<string>")
+    idf = spark.createDataFrame([("a", 1.5), ("b", 2.0), ("c", 1.0)], "term string, idf double")
+    found = {r["doc_id"]: dict(zip(r["idx"], r["val"])) for r in tf.document_vectors(terms, idf.toArrow()).collect()}
+    known = {1: {}, 2: {}, 3: {}}
+    for r in tf.tfidf_vectors(tf.term_counts(terms), idf).collect():
+        known[r["doc_id"]]["abc".index(r["term"])] = r["weight"]
+    assert found.keys() == known.keys() and all(found[d] == pytest.approx(known[d]) for d in known)
+
+
+def test_features_of_the_classifier_take_no_shuffle(spark):
+    from revlens.plans.category_model import CategoryCorpus
+    rows = [(k, f"w{k % 7} w{k % 5}", "ab"[k % 2]) for k in range(40)]
+    texts = spark.createDataFrame(rows, "doc_id bigint, text string, label string")
+    vectors = CategoryCorpus(spark, labelled=texts, stop_words=spark.createDataFrame([("the",)], "word string")).vectors
+    assert "Exchange" not in vectors._jdf.queryExecution().executedPlan().toString()
