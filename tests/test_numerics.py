@@ -59,6 +59,18 @@ def test_subspace_iteration_converges_and_randomised_is_bounded(spark):
     assert np.allclose(np.abs(f), np.abs(g), atol=1e-9)
 
 
+@pytest.mark.parametrize("shape", [(70, 90), (90, 70)])
+def test_block_lanczos_with_restarts_is_exact(spark, shape):
+    x = np.random.default_rng(8).normal(size=shape)
+    x[3] = 0.0
+    found = factorize.lanczos_factorization(cells_frame(spark, x), *shape, rank=3, block=5, max_basis=30)
+    u, s, _ = np.linalg.svd(x)
+    assert np.allclose(found.singular_values, s[:3], rtol=1e-10)
+    factors = {r["product_idx"]: r["factors"] for r in found.factors.collect()}
+    got = np.array([factors.get(i, [0.0] * 3) for i in range(shape[0])])
+    assert np.allclose(np.abs(got), np.abs(u[:, :3] * s[:3]), atol=1e-7) and not got[3].any()
+
+
 def test_block_krylov_is_exact(spark):
     rng = np.random.default_rng(8)
     x = sparse_matrix(rng, 24, 50, 0.3)
