@@ -264,3 +264,23 @@ def test_training_metrics_against_brute_force(spark):
     assert abs(m["f1"] - np.average(f1, weights=support)) < 1e-12
     loss = metrics.log_loss(scored).first()[0]
     assert abs(loss + np.mean(np.log(np.clip(p[np.arange(n), y], 1e-15, 1 - 1e-15)))) < 1e-12
+
+
+def test_partial_sums_are_merged_before_they_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "COLLECT_BYTES", 0)
+    sc = spark.sparkContext
+    parts = spark.range(0, 100, 1, 100).select(F.lit(bytearray(np.ones(3).tobytes())).alias("g"))
+    sc.setJobGroup("partial-sums", "sums of many partitions")
+    assert classifier.sum_partials(parts, 3).tolist() == [100.0] * 3
+    status = sc.statusTracker()
+    stages = [status.getStageInfo(stage) for job in status.getJobIdsForGroup("partial-sums") for stage in status.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages) <= classifier.TASKS_PER_CORE * sc.defaultParallelism
+
+
+def test_second_derivatives_are_summed_once_or_twice(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(k, k % 3, [0, 1, 2], [float(v) for v in rng.normal(size=3) + (np.arange(3) == k % 3)]) for k in range(300)]
+    calls, inverse = [], classifier._inverse_curvature
+    monkeypatch.setattr(classifier, "_inverse_curvature", lambda *args: calls.append(1) or inverse(*args))
+    found = classifier.fit(spark.createDataFrame(rows, "doc_id long, y int, idx array<int>, val array<double>"), ["a", "b", "c"], 3)
+    assert found.grad_norm < 1e-9 and 1 <= len(calls) <= 2
