@@ -149,6 +149,18 @@ def test_top_neighbours_with_twins_constants_and_ties(spark):
             assert abs(c[i, j] - v) < 1e-9
 
 
+def test_all_pairs_stream_where_every_task_can_hold_the_factors(spark):
+    rng = np.random.default_rng(8)
+    vecs = np.vstack([rng.normal(size=(30, 10)), np.ones((1, 10))])
+    factors = spark.createDataFrame([(f"p{i}", v.tolist()) for i, v in enumerate(vecs)], "product_id string, factors array<double>")
+    streamed, grouped = similarity.all_pairs(factors), similarity.all_pairs(factors, block_rows=7, max_broadcast_bytes=0)
+    found, wanted = ({(r.product_id, r.other_id): r.corr for r in pairs.collect()} for pairs in (streamed, grouped))
+    assert len(found) == 31 * 30 and found.keys() == wanted.keys()
+    assert all((found[k] is None) == (wanted[k] is None) and abs((found[k] or 0) - (wanted[k] or 0)) < 1e-12 for k in found)
+    # A group of pairs would have to fit into memory as a whole.
+    assert "CoGroup" not in streamed._jdf.queryExecution().toString()
+
+
 def test_cluster_search_skips_pairs_and_equals_brute_force(spark):
     rng = np.random.default_rng(12)
     groups = rng.normal(size=(20, 10))
