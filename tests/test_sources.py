@@ -51,6 +51,19 @@ def test_review_dumps_plain_and_gzip_across_splits(spark, scratch_dir, small_spl
     assert got == expected
 
 
+def test_scanned_records_are_stored_once_and_dealt_out(spark, scratch_dir):
+    bodies = [f"line {i}\nend" for i in range(50)]
+    path = os.path.join(scratch_dir, "pets.txt.gz")
+    with gzip.open(path, "wt", newline="") as f:
+        f.write("\n\n" + "\n\n\n\n".join(bodies))
+    stored = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(stored))
+    found = dumps.scan_records(spark, path)
+    assert sorted((r["dump"], r["ordinal"], r["record"]) for r in found.collect()) == [("pets", i, b) for i, b in enumerate(bodies)]
+    assert len(set(os.listdir(stored)) - before) == 1
+    assert found.rdd.getNumPartitions() > 1
+
+
 def test_category_lines_keep_bytes_and_positions(spark, scratch_dir, small_splits):
     lines = [b"B000000001", b"  Pet Supplies, Dogs", b"", b"  Caf\xe9 Specialties\r", b"B000000002 "] * 60
     path = os.path.join(scratch_dir, "categories.txt")
