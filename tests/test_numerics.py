@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -296,3 +297,18 @@ def test_second_derivatives_are_summed_once_or_twice(spark, monkeypatch):
     monkeypatch.setattr(classifier, "_inverse_curvature", lambda *args: calls.append(1) or inverse(*args))
     found = classifier.fit(spark.createDataFrame(rows, "doc_id long, y int, idx array<int>, val array<double>"), ["a", "b", "c"], 3)
     assert found.grad_norm < 1e-9 and 1 <= len(calls) <= 2
+
+
+def test_packed_rows_come_in_small_blocks():
+    rows = pa.RecordBatch.from_arrays([pa.array([0] * 3000), pa.array([list(range(40))] * 3000), pa.array([[1.0] * 40] * 3000)], ["y", "idx", "val"])
+    blocks = list(classifier._pack([rows]))
+    assert sum(len(block["y"][0].as_py()) for block in blocks) == 4 * 3000
+    assert max(block.nbytes for block in blocks) < 1 << 20
+
+
+def test_second_derivatives_without_weights_follow_the_general_sums():
+    rng = np.random.default_rng(5)
+    rows = pa.RecordBatch.from_arrays([pa.array([0] * 50), pa.array([[0, 1, 2]] * 50), pa.array(rng.random((50, 3)).tolist())], ["y", "idx", "val"])
+    for n_vec, binary in ((3, False), (1, True)):
+        at_start, near = (classifier._partial_curvature(classifier._pack([rows]), np.full((n_vec, 3), w), np.zeros(n_vec), binary) for w in (0.0, 1e-9))
+        assert np.allclose(at_start, near, rtol=1e-5)
