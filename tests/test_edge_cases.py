@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from revlens.functions.labels import normalize_label
 from revlens.operators import categories as cats
 from revlens.operators import clean, parse, ratings, serving
 from revlens.operators import textfeatures as tf
+from revlens.plans import category_model
 
 
 def record(pid="B000000001", title="Rope toy", user="U7", helpful="1/2", score="5.0", text="My dog loves it",
@@ -213,3 +215,16 @@ def test_features_of_the_classifier_take_no_shuffle(spark):
     texts = spark.createDataFrame(rows, "doc_id bigint, text string, label string")
     vectors = CategoryCorpus(spark, labelled=texts, stop_words=spark.createDataFrame([("the",)], "word string")).vectors
     assert "Exchange" not in vectors._jdf.queryExecution().executedPlan().toString()
+
+
+def test_training_does_not_sort_the_texts(spark, monkeypatch):
+    # Reviews made up for this test.
+    rows = [(f"p{k % 7}", f"u{k}", "t", "0/0", "5.0", f"{'tasty tea' if k % 2 else 'soft toy'} number{k % 3}", "baby" if k % 4 == 0 else "pet", "x", "y")
+            for k in range(40)]
+    clean = spark.createDataFrame(rows, category_model.DOC_ORDER)
+    stop_words = spark.createDataFrame([("the",)], "word string")
+    numbered = category_model.CategoryCorpus(spark, clean=clean, stop_words=stop_words, numbered=True).fit
+    monkeypatch.setattr(category_model, "global_positions", None)
+    corpus = category_model.CategoryCorpus(spark, clean=clean, stop_words=stop_words)
+    assert np.allclose(corpus.fit.coef, numbered.coef, atol=1e-7)
+    assert corpus.scored.select("doc_id").distinct().count() == 40
